@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchcast import session, tables
+from matchcast.operators import drift, goals, metrics, monitor, perspective, profile, quality
 from matchcast.operators import features as feat
-from matchcast.operators import form, perspective, ratings
+from matchcast.operators import form, models, ratings, reports, scoring, selection, snapshots
+from matchcast.operators import schedule as schedule_ops
 from matchcast.sources import aliases as alias_src
-from matchcast.sources import feeds, results
+from matchcast.plans import training
+from matchcast.sources import feeds, pages, results
 
 
 # ---------------------------------------------------------------------------------------------
@@ -179,3 +182,405 @@ def sot_ratio(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_features(spark: SparkSession, folder: str) -> DataFrame:
     return _features(spark, folder)
+
+
+# ---------------------------------------------------------------------------------------------
+# Snapshots, fixtures and the goal model
+
+# The evaluation date the registered jobs use: the day after the stored results end.
+AS_OF = "2025-12-01"
+CUTOFF = "2025-08-01"
+
+
+def _team_rows_elo(spark: SparkSession, folder: str) -> DataFrame:
+    cur = _current(spark, folder)
+    rows = perspective.team_perspective(cur)
+    return snapshots.team_rows_with_elo(rows, ratings.elo_ratings(cur))
+
+
+def _requests(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.read(spark, folder, "fixture_requests",
+                       ["request_id", "league_id", "home_team", "away_team"])
+
+
+def _forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.read(spark, folder, "match_forecasts")
+
+
+def _goal_params(spark: SparkSession, folder: str) -> DataFrame:
+    return goals.latest_params(tables.read(spark, folder, "goal_params"))
+
+
+def team_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    return snapshots.team_snapshot(_team_rows_elo(spark, folder))
+
+
+def h2h_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    return snapshots.h2h_snapshot(_team_rows(spark, folder))
+
+
+def h2h_insights(spark: SparkSession, folder: str) -> DataFrame:
+    return snapshots.h2h_insights(_team_rows(spark, folder))
+
+
+def _fixture_inputs(spark: SparkSession, folder: str):
+    rows = _team_rows_elo(spark, folder).persist()
+    snaps = snapshots.team_snapshot(rows)
+    pairs = snapshots.h2h_snapshot(rows)
+    req = snapshots.trimmed_requests(_requests(spark, folder))
+    return rows, snaps, pairs, req
+
+
+def _validated(spark: SparkSession, folder: str):
+    rows, snaps, pairs, req = _fixture_inputs(spark, folder)
+    feats = snapshots.fixture_features(req, snaps, pairs)
+    checked = snapshots.validate_fixtures(req, snapshots.team_match_counts(rows), feats)
+    return rows, feats, checked
+
+
+def validate_fixtures(spark: SparkSession, folder: str) -> DataFrame:
+    return _validated(spark, folder)[2]
+
+
+def fixture_features(spark: SparkSession, folder: str) -> DataFrame:
+    _, feats, checked = _validated(spark, folder)
+    ok = checked.filter("valid").select("request_id")
+    return feats.join(ok, "request_id", "left_semi").select(
+        "request_id", "side", *snapshots.FIXTURE_FEATURE_COLUMNS
+    )
+
+
+def predict_bidirectional(spark: SparkSession, folder: str) -> DataFrame:
+    _, feats, checked = _validated(spark, folder)
+    ok = checked.filter("valid").select("request_id")
+    sides = feats.join(ok, "request_id", "left_semi")
+    return scoring.predict_bidirectional(sides, scoring.FixedFormModel())
+
+
+def time_decay_weights(spark: SparkSession, folder: str) -> DataFrame:
+    return goals.time_decay_weights(_current(spark, folder))
+
+
+def fit_goal_model(spark: SparkSession, folder: str) -> DataFrame:
+    return goals.fit_goal_model(_current(spark, folder))
+
+
+def _fixture_grid(spark: SparkSession, folder: str) -> DataFrame:
+    fx = _fixtures(spark, folder)
+    return goals.with_grid(goals.with_rates(fx, _goal_params(spark, folder)))
+
+
+def score_grid(spark: SparkSession, folder: str) -> DataFrame:
+    g = _fixture_grid(spark, folder)
+    return g.select("feed_id", "fixture_id", F.inline("cells"))
+
+
+def goal_model_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    g = _fixture_grid(spark, folder).withColumns(goals.outcome_columns())
+    return g.select("feed_id", "fixture_id", "gm_loss", "gm_draw", "gm_win")
+
+
+def likely_scoreline(spark: SparkSession, folder: str) -> DataFrame:
+    g = _fixture_grid(spark, folder).withColumns(goals.outcome_columns())
+    return g.select("feed_id", "fixture_id", "scoreline", F.col("scoreline_p").alias("p"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Forecast quality and reports
+
+
+def implied_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.implied_probabilities(_current(spark, folder))
+
+
+def score_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    lab = metrics.labelled_forecasts(_current(spark, folder), _forecasts(spark, folder))
+    return metrics.score_forecasts(lab)
+
+
+def classification_report(spark: SparkSession, folder: str) -> DataFrame:
+    lab = metrics.labelled_forecasts(_current(spark, folder), _forecasts(spark, folder))
+    return metrics.classification_report(lab)
+
+
+def market_baseline(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.market_baseline(_current(spark, folder))
+
+
+def expected_points_table(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.expected_points_table(_current(spark, folder), _forecasts(spark, folder))
+
+
+def standings_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.standings_rank(expected_points_table(spark, folder))
+
+
+def league_table(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.league_table(_team_rows(spark, folder))
+
+
+def recent_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.recent_predictions(_current(spark, folder), _forecasts(spark, folder))
+
+
+def _backtests(spark: SparkSession, folder: str) -> DataFrame:
+    session.prepare(spark)
+    return tables.read(spark, folder, "backtest_seasons")
+
+
+def backtest_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.backtest_kpis(_backtests(spark, folder))
+
+
+def market_gap_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.market_gap_summary(_backtests(spark, folder))
+
+
+def _history(spark: SparkSession, folder: str) -> DataFrame:
+    session.prepare(spark)
+    return tables.read(spark, folder, "eval_history")
+
+
+def recent_evaluations(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.recent_evaluations(_history(spark, folder))
+
+
+def next_fixtures(spark: SparkSession, folder: str) -> DataFrame:
+    return schedule_ops.next_fixtures(_fixtures(spark, folder))
+
+
+def latest_round(spark: SparkSession, folder: str) -> DataFrame:
+    return schedule_ops.latest_round(_current(spark, folder))
+
+
+def schedule(spark: SparkSession, folder: str) -> DataFrame:
+    return schedule_ops.schedule(_fixtures(spark, folder), _current(spark, folder))
+
+
+# ---------------------------------------------------------------------------------------------
+# Monitoring
+
+
+def staleness(spark: SparkSession, folder: str) -> DataFrame:
+    return monitor.staleness(_current(spark, folder), AS_OF)
+
+
+def evaluate_window(spark: SparkSession, folder: str) -> DataFrame:
+    return monitor.evaluate_window(_current(spark, folder), _forecasts(spark, folder), AS_OF)
+
+
+def promotion_gate(spark: SparkSession, folder: str) -> DataFrame:
+    return monitor.promotion_gate(_current(spark, folder), _forecasts(spark, folder), AS_OF)
+
+
+def append_history(spark: SparkSession, folder: str) -> DataFrame:
+    records = evaluate_window(spark, folder)
+    return monitor.append_history(_history(spark, folder), records)
+
+
+def _drift(spark: SparkSession, folder: str) -> DataFrame:
+    rows = feat.complete_rows(_features(spark, folder))
+    return drift.drift_report(rows, feat.MODEL_INPUTS, AS_OF, CUTOFF)
+
+
+def drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    return _drift(spark, folder)
+
+
+def retrain_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    return monitor.retrain_reasons(evaluate_window(spark, folder), _drift(spark, folder))
+
+
+def population_stability(spark: SparkSession, folder: str) -> DataFrame:
+    return drift.population_stability(_current(spark, folder))
+
+
+def feature_deciles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    rows = feat.complete_rows(_features(spark, folder)).filter(
+        F.col("match_date") < F.lit(CUTOFF).cast("date"))
+    return drift.feature_deciles_approx(rows, feat.MODEL_INPUTS)
+
+
+# ---------------------------------------------------------------------------------------------
+# Row selection and profiling
+
+
+def evaluation_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return selection.evaluation_rows(_features(spark, folder), AS_OF)
+
+
+def season_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return selection.season_rows(_features(spark, folder))
+
+
+def _split(spark: SparkSession, folder: str) -> DataFrame:
+    return selection.time_split(_features(spark, folder), CUTOFF)
+
+
+def time_split(spark: SparkSession, folder: str) -> DataFrame:
+    return _split(spark, folder).select("match_id", "team", "match_date", "split")
+
+
+def time_series_folds(spark: SparkSession, folder: str) -> DataFrame:
+    train = _split(spark, folder).filter(F.col("split") == "train")
+    train = session.cut_lineage(train.select("match_id", "team", "match_date", "is_home"))
+    return selection.time_series_folds(train).select("match_id", "team", "position", "test_fold")
+
+
+def sample_rows(spark: SparkSession, folder: str) -> DataFrame:
+    train = _split(spark, folder).filter(F.col("split") == "train")
+    return selection.sample_rows(train.select("match_id", "team"))
+
+
+def category_codes(spark: SparkSession, folder: str) -> DataFrame:
+    return selection.category_codes(_team_rows(spark, folder))
+
+
+def feature_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    train = _split(spark, folder).filter(F.col("split") == "train")
+    return profile.feature_correlation(train)
+
+
+def correlated_features(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.correlated_features(feature_correlation(spark, folder))
+
+
+# ---------------------------------------------------------------------------------------------
+# Data-quality checks
+
+
+def _current_with_xg(spark: SparkSession, folder: str) -> DataFrame:
+    return feat.attach_xg(_current(spark, folder), _xg(spark, folder))
+
+
+def check_schema_and_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_schema_and_dates(_current(spark, folder))
+
+
+def check_results(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_results(_current(spark, folder))
+
+
+def check_season_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_season_completeness(_current(spark, folder))
+
+
+def check_odds(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_odds(_current(spark, folder))
+
+
+def check_xg_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_xg_coverage(_current_with_xg(spark, folder))
+
+
+def team_name_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.team_name_mismatches(_current(spark, folder))
+
+
+def coverage_counts(spark: SparkSession, folder: str) -> DataFrame:
+    session.prepare(spark)
+    cur = results.current_matches(tables.deliveries(spark, folder), with_deliveries=True)
+    return quality.coverage_counts(feat.attach_xg(cur, _xg(spark, folder)))
+
+
+def class_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.class_distribution(_current(spark, folder))
+
+
+def team_universe(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.team_universe(_current(spark, folder))
+
+
+# ---------------------------------------------------------------------------------------------
+# Stored pages
+
+
+def _pages(spark: SparkSession, folder: str) -> DataFrame:
+    session.prepare(spark)
+    return tables.read(spark, folder, "scraped_pages", ["page_id", "url", "status", "html"])
+
+
+def extract_html_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return pages.extract_html_tables(_pages(spark, folder))
+
+
+def extract_links(spark: SparkSession, folder: str) -> DataFrame:
+    return pages.extract_links(_pages(spark, folder))
+
+
+def scrape_team_match_logs(spark: SparkSession, folder: str) -> DataFrame:
+    return pages.scrape_team_match_logs(_pages(spark, folder))
+
+
+def check_columns_equal(spark: SparkSession, folder: str) -> DataFrame:
+    return pages.check_columns_equal(scrape_team_match_logs(spark, folder))
+
+
+# ---------------------------------------------------------------------------------------------
+# Outcome models
+
+
+def _train_test(spark: SparkSession, folder: str, extra: bool = False):
+    cur = _current(spark, folder)
+    f = feat.build_features(cur, _xg(spark, folder), extra=extra)
+    split = session.cut_lineage(selection.time_split(f, CUTOFF))
+    return split.filter(F.col("split") == "train"), split.filter(F.col("split") == "test"), split
+
+
+def _fit_and_score(spark: SparkSession, folder: str, family: str) -> DataFrame:
+    train, test, _ = _train_test(spark, folder)
+    model = models.fit(family, train)
+    return model.transform(test).select("match_id", "team", *models.PROBS)
+
+
+def fit_logistic(spark: SparkSession, folder: str) -> DataFrame:
+    return _fit_and_score(spark, folder, "logistic")
+
+
+def fit_random_forest(spark: SparkSession, folder: str) -> DataFrame:
+    return _fit_and_score(spark, folder, "forest")
+
+
+def fit_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
+    return _fit_and_score(spark, folder, "boosting")
+
+
+def fit_subsampled_boosting(spark: SparkSession, folder: str) -> DataFrame:
+    return _fit_and_score(spark, folder, "subsampled_boosting")
+
+
+def grid_search(spark: SparkSession, folder: str) -> DataFrame:
+    train, _, _ = _train_test(spark, folder)
+    folded = session.cut_lineage(selection.time_series_folds(train))
+    rows, _ = models.grid_search(folded, grids=training.QUICK_GRIDS)
+    return spark.createDataFrame(
+        [(r["family"], r["setting"], float(r["mean_macro_f1"]), [float(x) for x in r["fold_scores"]],
+          int(r["rank"]), bool(r["best"])) for r in rows],
+        "family string, setting string, mean_macro_f1 double, fold_scores array<double>, "
+        "rank int, best boolean",
+    )
+
+
+def calibrate_isotonic(spark: SparkSession, folder: str) -> DataFrame:
+    train, test, _ = _train_test(spark, folder)
+    folded = session.cut_lineage(selection.time_series_folds(train))
+    model = models.calibrate_isotonic(folded, "logistic", models.DEFAULTS["logistic"])
+    return model.transform(test).select("match_id", "team", *models.PROBS)
+
+
+def train_and_select(spark: SparkSession, folder: str) -> DataFrame:
+    _, _, split = _train_test(spark, folder)
+    board, _ = training.train_and_select(spark, split, grids=training.QUICK_GRIDS)
+    return board
+
+
+def walk_forward_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    cur = _current(spark, folder)
+    rows = feat.complete_rows(feat.build_features(cur, _xg(spark, folder)))
+    market = metrics.implied_probabilities(cur)
+    return training.walk_forward_backtest(spark, rows, market, grids=training.QUICK_GRIDS)
+
+
+def compare_feature_sets(spark: SparkSession, folder: str) -> DataFrame:
+    _, _, split = _train_test(spark, folder, extra=True)
+    return training.compare_feature_sets(spark, split, grids=training.QUICK_GRIDS)

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchcast.operators.form import sot_ratio, with_opponent_copies, with_team_form
+from matchcast.operators.form import (THREE_MATCH_MEASURES, sot_ratio, with_opponent_copies,
+                                     with_team_form)
 from matchcast.operators.perspective import team_perspective
 from matchcast.operators.ratings import elo_ratings
 
@@ -72,12 +73,19 @@ def feature_differences(rows: DataFrame) -> DataFrame:
     })
 
 
+# Three-match means, draw features and their opponent copies for alternative input sets.
+EXTRA_COLUMNS = ("gf_avg3", "ga_avg3", "sot_avg3", "sota_avg3", "form3", "draw_rate3",
+                 "last_draw", "opp_gf_avg3", "opp_ga_avg3", "opp_sot_avg3", "opp_sota_avg3",
+                 "opp_form3")
+
+
 def build_features(matches: DataFrame, xg: DataFrame | None, elo: DataFrame | None = None,
-                   keep_margin: bool = False) -> DataFrame:
+                   keep_margin: bool = False, extra: bool = False) -> DataFrame:
     """Every team's leakage-free pre-match feature row for every match.
 
     ``matches`` are current matches and ``xg`` the ingested xG rows. Every feature reads only
-    matches strictly earlier in the team's order; leagues never mix.
+    matches strictly earlier in the team's order; leagues never mix. ``extra`` adds the
+    three-match means and draw features used by alternative input sets.
     """
     if elo is None:
         elo = elo_ratings(matches)
@@ -88,14 +96,15 @@ def build_features(matches: DataFrame, xg: DataFrame | None, elo: DataFrame | No
         ("elo", "elo_home_pre", "elo_away_pre"), ("opp_elo", "elo_away_pre", "elo_home_pre"),
         ("elo_post", "elo_home_post", "elo_away_post"),
     ))
-    rows = with_team_form(rows)
+    rows = with_team_form(rows, extra=extra)
     rows = feature_differences(rows).withColumn("sot_ratio5", sot_ratio())
-    rows = with_opponent_copies(rows, OPPONENT_COPIES)
+    copies = OPPONENT_COPIES + (tuple(n for _, n in THREE_MATCH_MEASURES) if extra else ())
+    rows = with_opponent_copies(rows, copies)
     rows = rows.withColumns({
         "elo_diff": F.col("elo") - F.col("opp_elo"),
         "rest_diff": (F.col("days_rest") - F.col("opp_days_rest")).cast("int"),
     })
-    cols = list(FEATURE_COLUMNS)
+    cols = list(FEATURE_COLUMNS) + (list(EXTRA_COLUMNS) if extra else [])
     if keep_margin:
         rows = rows.withColumn("xg_margin", F.col("xg") - F.col("xga"))
         cols += ["xg", "xga", "xg_margin"]

@@ -97,9 +97,20 @@ def sot_ratio(sot: str = "sot_avg5", sota: str = "sota_avg5") -> Column:
     return F.when(s.isNotNull() & a.isNotNull() & ((s + a) > 0), s / (s + a)).otherwise(F.lit(0.5))
 
 
-def with_team_form(rows: DataFrame, measures=ROLLING_MEASURES, window: int = 5) -> DataFrame:
-    """All per-team features: rolling means, long and weighted form, rest, draws, venue, h2h."""
+THREE_MATCH_MEASURES = (("gf", "gf_avg3"), ("ga", "ga_avg3"), ("sot", "sot_avg3"),
+                        ("sota", "sota_avg3"), ("result", "form3"))
+
+
+def with_team_form(rows: DataFrame, measures=ROLLING_MEASURES, window: int = 5,
+                   extra: bool = False) -> DataFrame:
+    """All per-team features: rolling means, long and weighted form, rest, venue and h2h.
+
+    ``extra`` adds three-match means, the three-match draw rate and the last-match draw flag.
+    """
     cols = [complete_mean(m, window).alias(name) for m, name in measures if m in rows.columns]
+    if extra:
+        cols += [complete_mean(m, 3).alias(name) for m, name in THREE_MATCH_MEASURES]
+        cols += [draw_rate(3).alias("draw_rate3"), last_match_draw().alias("last_draw")]
     cols += [
         partial_mean("result", 20, 5).alias("form20"),
         rest_days().alias("days_rest"),

@@ -31,18 +31,21 @@ FROM (
 """
 
 
-def current_matches(deliveries: DataFrame) -> DataFrame:
+def current_matches(deliveries: DataFrame, with_deliveries: bool = False) -> DataFrame:
     """One row per ``match_id``: the delivery with the greatest ``loaded_at``.
 
     A hash aggregate of ``max(struct(loaded_at, ...))`` combines map-side, so repeated
     deliveries collapse before the shuffle; rows tied on ``loaded_at`` are identical copies.
+    ``with_deliveries`` adds how many deliveries each match had.
     """
     rest = [c for c in CURRENT_COLUMNS if c not in ("match_id", "loaded_at")]
-    latest = deliveries.groupBy("match_id").agg(
-        F.max(F.struct("loaded_at", *rest)).alias("d")
-    )
+    aggs = [F.max(F.struct("loaded_at", *rest)).alias("d")]
+    if with_deliveries:
+        aggs.append(F.count(F.lit(1)).alias("deliveries"))
+    latest = deliveries.groupBy("match_id").agg(*aggs)
     return latest.select("match_id", *[F.col(f"d.{c}").alias(c) for c in rest],
-                         F.col("d.loaded_at").alias("loaded_at"))
+                         F.col("d.loaded_at").alias("loaded_at"),
+                         *(["deliveries"] if with_deliveries else []))
 
 
 # Source columns of a season CSV and the canonical names and types they become.
