@@ -16,8 +16,9 @@ from matchcast.operators import features as feat
 from matchcast.operators import form, models, ratings, reports, scoring, selection, snapshots
 from matchcast.operators import schedule as schedule_ops
 from matchcast.sources import aliases as alias_src
-from matchcast.plans import training
+from matchcast.plans import forecasting, training, weekly
 from matchcast.sources import feeds, pages, results
+from matchcast.streaming import results_stream
 
 
 # ---------------------------------------------------------------------------------------------
@@ -584,3 +585,43 @@ def walk_forward_backtest(spark: SparkSession, folder: str) -> DataFrame:
 def compare_feature_sets(spark: SparkSession, folder: str) -> DataFrame:
     _, _, split = _train_test(spark, folder, extra=True)
     return training.compare_feature_sets(spark, split, grids=training.QUICK_GRIDS)
+
+
+# ---------------------------------------------------------------------------------------------
+# Forecasting, the weekly job and streams
+
+
+def fixture_report(spark: SparkSession, folder: str) -> DataFrame:
+    return forecasting.fixture_report(_requests(spark, folder), _team_rows_elo(spark, folder),
+                                      _goal_params(spark, folder))
+
+
+def forecast_upcoming_fixtures(spark: SparkSession, folder: str) -> DataFrame:
+    return forecasting.forecast_upcoming_fixtures(
+        _fixtures(spark, folder), _team_rows_elo(spark, folder), _goal_params(spark, folder)
+    )
+
+
+def monitor_and_retrain(spark: SparkSession, folder: str) -> DataFrame:
+    files = tables.read(spark, folder, "result_files", ["path", "fetched_at", "body"])
+    updates = results.ingest_results(files, _aliases(spark, folder), keep_order=True)
+    return weekly.monitor_and_retrain(
+        spark, _current(spark, folder), updates, _xg(spark, folder), _forecasts(spark, folder),
+        AS_OF, CUTOFF, grids=training.QUICK_GRIDS,
+    )
+
+
+def stream_match_updates(spark: SparkSession, folder: str) -> DataFrame:
+    session.prepare(spark)
+    return results_stream.stream_match_updates(spark, folder, glob="match_results.parquet")
+
+
+def stream_team_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    session.prepare(spark)
+    return results_stream.stream_team_snapshots(spark, folder, glob="match_results.parquet")
+
+
+def score_rows(spark: SparkSession, folder: str) -> DataFrame:
+    f = _features(spark, folder).na.drop(subset=["form20", "opp_form20", "h2h_record"])
+    return scoring.score_rows(f, scoring.FixedFormModel()).select(
+        "match_id", "team", "p_loss", "p_draw", "p_win", "pick")
