@@ -135,3 +135,47 @@ def with_opponent_copies(rows: DataFrame, columns) -> DataFrame:
         *[F.when(home, F.lag(c).over(w)).otherwise(F.lead(c).over(w)).alias(f"opp_{c}")
           for c in columns],
     )
+
+
+def _sql(select: str) -> str:
+    from matchcast.operators.perspective import team_rows_sql
+
+    return team_rows_sql(select)
+
+
+_TEAM_W = "PARTITION BY league_id, team ORDER BY match_date, match_id"
+
+# Reference SQL for the window features, over the stored tables.
+LONG_FORM_SQL = _sql(f"""
+SELECT match_id, league_id, team,
+  CASE WHEN count(result) OVER w >= 5 THEN avg(result) OVER w END AS form20
+FROM team_rows WINDOW w AS ({_TEAM_W} ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING)""")
+
+VENUE_FORM_SQL = _sql("""
+SELECT match_id, league_id, team, is_home,
+  CASE WHEN count(result) OVER w >= 3 THEN avg(result) OVER w END AS venue_form5
+FROM team_rows WINDOW w AS (PARTITION BY league_id, team, is_home ORDER BY match_date, match_id
+                            ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)""")
+
+REST_DAYS_SQL = _sql(f"""
+SELECT match_id, league_id, team,
+  CAST(least(coalesce(date_diff('day', lag(match_date) OVER w, match_date), 7), 21) AS INTEGER)
+    AS days_rest
+FROM team_rows WINDOW w AS ({_TEAM_W})""")
+
+H2H_RECORD_SQL = _sql("""
+SELECT match_id, league_id, team, opponent,
+  coalesce(CASE WHEN count(result) OVER w = 2 THEN avg(result) OVER w END, 1.0) AS h2h_record
+FROM team_rows WINDOW w AS (PARTITION BY league_id, team, opponent ORDER BY match_date, match_id
+                            ROWS BETWEEN 2 PRECEDING AND 1 PRECEDING)""")
+
+DRAW_RATE_SQL = _sql(f"""
+SELECT match_id, league_id, team,
+  CASE WHEN count(result) OVER w = 3
+       THEN sum(CASE WHEN result = 1 THEN 1 ELSE 0 END) OVER w / 3.0 END AS draw_rate3
+FROM team_rows WINDOW w AS ({_TEAM_W} ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING)""")
+
+LAST_MATCH_DRAW_SQL = _sql(f"""
+SELECT match_id, league_id, team,
+  CASE WHEN lag(result) OVER w = 1 THEN 1 ELSE 0 END AS last_draw
+FROM team_rows WINDOW w AS ({_TEAM_W})""")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchcast.functions.columns import home_result
+from matchcast.sources.results import CURRENT_MATCHES_CTE
 
 # (name, home-side column, away-side column) of the mirrored figures.
 MIRRORED = (
@@ -24,21 +25,31 @@ TEAM_ROW_COLUMNS = (
     "gf", "ga", "sot", "sota", "corners", "corners_against", "result",
 )
 
-# Team rows as SQL over current matches.
-TEAM_PERSPECTIVE_SQL = """
-WITH m AS (
+# Team rows as SQL over current matches (a reusable CTE).
+TEAM_ROWS_CTE = """team_rows AS (
+  SELECT match_id, league_id, season, match_date, home_team AS team, away_team AS opponent,
+         1 AS is_home, home_goals AS gf, away_goals AS ga, home_sot AS sot, away_sot AS sota,
+         home_corners AS corners, away_corners AS corners_against, hr AS result
+  FROM coded
+  UNION ALL
+  SELECT match_id, league_id, season, match_date, away_team, home_team, 0, away_goals,
+         home_goals, away_sot, home_sot, away_corners, home_corners, 2 - hr
+  FROM coded
+)"""
+CODED_CTE = """coded AS (
   SELECT *, CASE WHEN outcome = 'H' THEN 2 WHEN outcome = 'D' THEN 1 WHEN outcome = 'A' THEN 0
                  WHEN home_goals > away_goals THEN 2 WHEN home_goals = away_goals THEN 1
                  WHEN home_goals < away_goals THEN 0 END AS hr
   FROM current_matches
-)
-SELECT match_id, league_id, season, match_date, home_team AS team, away_team AS opponent,
-       1 AS is_home, home_goals AS gf, away_goals AS ga, home_sot AS sot, away_sot AS sota,
-       home_corners AS corners, away_corners AS corners_against, hr AS result FROM m
-UNION ALL
-SELECT match_id, league_id, season, match_date, away_team, home_team, 0, away_goals, home_goals,
-       away_sot, home_sot, away_corners, home_corners, 2 - hr FROM m
-"""
+)"""
+
+
+def team_rows_sql(select: str) -> str:
+    """SQL over the stored tables: ``select`` runs against the ``team_rows`` CTE."""
+    return f"WITH {CURRENT_MATCHES_CTE}, {CODED_CTE}, {TEAM_ROWS_CTE} {select}"
+
+
+TEAM_PERSPECTIVE_SQL = team_rows_sql("SELECT * FROM team_rows")
 
 
 def team_perspective(matches: DataFrame, extra=()) -> DataFrame:

@@ -190,3 +190,54 @@ def team_universe(matches: DataFrame) -> DataFrame:
         "first_season", "last_season", F.col("seasons").cast("long").alias("seasons"),
         F.col("matches").cast("long").alias("matches"),
     )
+
+
+def _current_sql(body: str) -> str:
+    from matchcast.sources.results import CURRENT_MATCHES_CTE
+
+    return f"WITH {CURRENT_MATCHES_CTE} {body}"
+
+
+# Reference SQL over the stored tables.
+CLASS_DISTRIBUTION_SQL = _current_sql("""
+, c AS (SELECT league_id,
+          CASE WHEN outcome = 'H' THEN 2 WHEN outcome = 'D' THEN 1 WHEN outcome = 'A' THEN 0
+               WHEN home_goals > away_goals THEN 2 WHEN home_goals = away_goals THEN 1
+               WHEN home_goals < away_goals THEN 0 END AS hr FROM current_matches),
+  k AS (SELECT * FROM (VALUES ('H', 2), ('D', 1), ('A', 0)) v(outcome, code)),
+  t AS (SELECT league_id, count(*) AS total FROM c GROUP BY 1)
+SELECT t.league_id, k.outcome, count(c.hr) AS matches,
+       round(100.0 * count(c.hr) / t.total, 1) AS pct
+FROM t CROSS JOIN k LEFT JOIN c ON c.league_id = t.league_id AND c.hr = k.code
+GROUP BY t.league_id, k.outcome, t.total""")
+
+TEAM_NAME_MISMATCHES_SQL = _current_sql("""
+, h AS (SELECT DISTINCT league_id, home_team AS team FROM current_matches),
+  a AS (SELECT DISTINCT league_id, away_team AS team FROM current_matches)
+SELECT league_id, team, 'home_only' AS side FROM (SELECT * FROM h EXCEPT SELECT * FROM a) x
+UNION ALL
+SELECT league_id, team, 'away_only' FROM (SELECT * FROM a EXCEPT SELECT * FROM h) y""")
+
+CHECK_RESULTS_SQL = _current_sql("""
+, a AS (SELECT league_id, count(*) AS n,
+          count(*) FILTER (WHERE outcome IS NULL OR outcome NOT IN ('H', 'D', 'A')) AS bad_letter,
+          count(*) FILTER (WHERE home_goals IS NULL OR away_goals IS NULL
+                                 OR home_goals < 0 OR away_goals < 0) AS bad_goals,
+          count(*) FILTER (WHERE outcome IS NULL OR home_goals IS NULL OR away_goals IS NULL
+             OR outcome <> CASE WHEN home_goals > away_goals THEN 'H'
+                                WHEN home_goals = away_goals THEN 'D' ELSE 'A' END) AS disagree
+        FROM current_matches GROUP BY 1)
+SELECT league_id, 'outcome_valid' AS "check", n AS observed, bad_letter AS violations,
+       bad_letter = 0 AS passed FROM a
+UNION ALL SELECT league_id, 'goals_non_negative', n, bad_goals, bad_goals = 0 FROM a
+UNION ALL SELECT league_id, 'outcome_matches_goals', n, disagree, disagree = 0 FROM a""")
+
+TEAM_UNIVERSE_SQL = _current_sql("""
+, s AS (SELECT league_id, season, home_team AS team FROM current_matches
+        UNION ALL SELECT league_id, season, away_team FROM current_matches),
+  g AS (SELECT league_id, team, min(season) AS first_season, max(season) AS last_season,
+          count(DISTINCT season) AS seasons, count(*) AS matches FROM s GROUP BY 1, 2)
+SELECT league_id, team,
+  CAST(row_number() OVER (PARTITION BY league_id ORDER BY team) - 1 AS INTEGER) AS team_index,
+  first_season, last_season, seasons, matches
+FROM g""")

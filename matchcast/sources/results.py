@@ -19,16 +19,17 @@ CURRENT_COLUMNS = (
     "home_corners", "away_corners", "odds_home", "odds_draw", "odds_away", "loaded_at",
 )
 
-# The latest delivery of every match, as SQL over the delivery table.
-CURRENT_MATCHES_SQL = """
-SELECT match_id, league_id, season, match_date, home_team, away_team, home_goals, away_goals,
-       outcome, home_shots, away_shots, home_sot, away_sot, home_corners, away_corners,
-       odds_home, odds_draw, odds_away, loaded_at
-FROM (
-  SELECT *, row_number() OVER (PARTITION BY match_id ORDER BY loaded_at DESC) AS rn
-  FROM match_results
-) WHERE rn = 1
-"""
+# The latest delivery of every match, as SQL over the delivery table (a reusable CTE).
+CURRENT_MATCHES_CTE = """current_matches AS (
+  SELECT match_id, league_id, season, match_date, home_team, away_team, home_goals, away_goals,
+         outcome, home_shots, away_shots, home_sot, away_sot, home_corners, away_corners,
+         odds_home, odds_draw, odds_away, loaded_at
+  FROM (SELECT *, row_number() OVER (PARTITION BY match_id ORDER BY loaded_at DESC) AS rn
+        FROM match_results) d
+  WHERE rn = 1
+)"""
+
+CURRENT_MATCHES_SQL = f"WITH {CURRENT_MATCHES_CTE} SELECT * FROM current_matches"
 
 
 def current_matches(deliveries: DataFrame, with_deliveries: bool = False) -> DataFrame:
