@@ -126,8 +126,7 @@ def long_form(spark: SparkSession, folder: str) -> DataFrame:
 
 def ewm_form(spark: SparkSession, folder: str) -> DataFrame:
     rows = _team_rows(spark, folder)
-    hist = rows.select("match_id", "league_id", "team", form.ewm_history().alias("ewm_hist"))
-    return hist.select("match_id", "league_id", "team", form.ewm_from_history().alias("form_ewm"))
+    return form.with_ewm_form(rows).select("match_id", "league_id", "team", "form_ewm")
 
 
 def venue_form(spark: SparkSession, folder: str) -> DataFrame:

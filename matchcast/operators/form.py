@@ -22,11 +22,6 @@ ROLLING_MEASURES = (
     ("xg", "xg_avg5"), ("xga", "xga_avg5"), ("result", "form5"),
 )
 
-# Rows of history the weighted form keeps: with half-life 5, weight 0.5^(270/5) is about 2^-54,
-# below double precision relative to the total weight.
-EWM_SPAN = 270
-
-
 def _w(keys, lower: int):
     return Window.partitionBy(*keys).orderBy(*ORDER).rowsBetween(lower, -1)
 
@@ -68,27 +63,59 @@ def last_match_draw() -> Column:
     return F.coalesce((prev == 1).cast("int"), F.lit(0))
 
 
-def ewm_history(span: int = EWM_SPAN) -> Column:
-    """Previous results, oldest first, with -1 marking a null result (it still takes a slot)."""
-    return F.collect_list(F.coalesce(F.col("result").cast("double"), F.lit(-1.0))).over(
-        _w(TEAM, -span)
-    )
+# Rows per block of the weighted form. Within a block weights are rebased to the block start,
+# so 0.5^(-2047/5), about 2^409, is the largest factor and no double overflows; terms two
+# blocks back weigh below 2^-409 and vanish.
+EWM_BLOCK = 2048
 
 
-def ewm_from_history(hist: str = "ewm_hist", halflife: float = 5.0, min_values: int = 3) -> Column:
-    """Weighted mean with weight 0.5^(j / halflife), j = 0 for the latest earlier match."""
-    h = F.col(hist)
-    n = F.size(h)
+def with_ewm_form(rows: DataFrame, halflife: float = 5.0, min_values: int = 3,
+                  out: str = "form_ewm") -> DataFrame:
+    """Weighted mean of all earlier results, weight 0.5^(j / halflife), j = 0 for the latest.
 
-    def weight(i):
-        return F.pow(F.lit(0.5), (n - 1 - i) / F.lit(halflife))
-
-    num = F.aggregate(F.transform(h, lambda x, i: F.when(x >= 0, x * weight(i)).otherwise(0.0)),
-                      F.lit(0.0), lambda acc, x: acc + x)
-    den = F.aggregate(F.transform(h, lambda x, i: F.when(x >= 0, weight(i)).otherwise(0.0)),
-                      F.lit(0.0), lambda acc, x: acc + x)
-    valid = F.size(F.filter(h, lambda x: x >= 0))
-    return F.when(valid >= min_values, num / den)
+    Exact running sums replace a history array: with k the row's position in the team's
+    order and e = k div B its block, each earlier row contributes r_k * a^-(k mod B) with
+    a = 0.5^(1/halflife). Running sums within the current block plus a^B times the previous
+    block's total give the weighted sums up to the common factor a^(n-1-eB), which cancels in
+    the ratio. Null results add nothing but still take a position. Every window is keyed by
+    (league, team), so no extra shuffle is needed.
+    """
+    B = EWM_BLOCK
+    alpha = 0.5 ** (1.0 / halflife)
+    team = Window.partitionBy(*TEAM).orderBy(*ORDER)
+    x = rows.withColumn("__k", F.row_number().over(team) - 1)
+    x = x.withColumns({
+        "__blk": (F.col("__k") / B).cast("long"),
+        "__scale": F.pow(F.lit(alpha), -(F.col("__k") % B).cast("double")),
+    })
+    x = x.withColumns({
+        "__a": F.coalesce(F.col("result").cast("double"), F.lit(0.0)) * F.col("__scale"),
+        "__d": F.when(F.col("result").isNotNull(), F.col("__scale")).otherwise(F.lit(0.0)),
+    })
+    blk = Window.partitionBy(*TEAM, "__blk").orderBy(*ORDER)
+    before = blk.rowsBetween(Window.unboundedPreceding, -1)
+    upto = blk.rowsBetween(Window.unboundedPreceding, 0)
+    x = x.withColumns({
+        "__na": F.coalesce(F.sum("__a").over(before), F.lit(0.0)),
+        "__nd": F.coalesce(F.sum("__d").over(before), F.lit(0.0)),
+        "__ia": F.sum("__a").over(upto),
+        "__id": F.sum("__d").over(upto),
+        "__cnt": F.count("result").over(team.rowsBetween(Window.unboundedPreceding, -1)),
+    })
+    first_in_block = (F.col("__k") % B) == 0
+    x = x.withColumns({
+        "__pa": F.when(first_in_block, F.lag("__ia").over(team)),
+        "__pd": F.when(first_in_block, F.lag("__id").over(team)),
+    })
+    whole = Window.partitionBy(*TEAM, "__blk")
+    carry = alpha ** B
+    x = x.withColumns({
+        "__ta": F.coalesce(F.max("__pa").over(whole), F.lit(0.0)),
+        "__td": F.coalesce(F.max("__pd").over(whole), F.lit(0.0)),
+    })
+    value = (F.col("__na") + carry * F.col("__ta")) / (F.col("__nd") + carry * F.col("__td"))
+    x = x.withColumn(out, F.when(F.col("__cnt") >= min_values, value))
+    return x.drop(*[c for c in x.columns if c.startswith("__")])
 
 
 def sot_ratio(sot: str = "sot_avg5", sota: str = "sota_avg5") -> Column:
@@ -114,12 +141,10 @@ def with_team_form(rows: DataFrame, measures=ROLLING_MEASURES, window: int = 5,
     cols += [
         partial_mean("result", 20, 5).alias("form20"),
         rest_days().alias("days_rest"),
-        ewm_history().alias("ewm_hist"),
         partial_mean("result", 5, 3, VENUE).alias("venue_form5"),
         h2h_record().alias("h2h_record"),
     ]
-    out = rows.select("*", *cols)
-    return out.withColumn("form_ewm", ewm_from_history()).drop("ewm_hist")
+    return with_ewm_form(rows.select("*", *cols))
 
 
 def with_opponent_copies(rows: DataFrame, columns) -> DataFrame:

@@ -197,4 +197,6 @@ def elo_ratings(matches: DataFrame, max_group_matches: int = MAX_GROUP_MATCHES)
     else:
         regular, heavy = m, None
     rated = regular.groupBy(*key).applyInPandas(_rate_history, ELO_SCHEMA)
-    return rated if heavy is None else rated.unionByName(heavy)
+    out = cut_lineage(rated if heavy is None else rated.unionByName(heavy))
+    m.unpersist()
+    return out
