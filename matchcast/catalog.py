@@ -267,21 +267,21 @@ def fit_goal_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def _fixture_grid(spark: SparkSession, folder: str) -> DataFrame:
     fx = _fixtures(spark, folder)
-    return goals.with_grid(goals.with_rates(fx, _goal_params(spark, folder)))
+    grids = goals.pair_grids(fx, _goal_params(spark, folder))
+    return fx.join(grids, list(goals.PAIR_KEY))
 
 
 def score_grid(spark: SparkSession, folder: str) -> DataFrame:
-    g = _fixture_grid(spark, folder)
-    return g.select("feed_id", "fixture_id", F.inline("cells"))
+    return goals.grid_rows(_fixture_grid(spark, folder), ["feed_id", "fixture_id"])
 
 
 def goal_model_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    g = _fixture_grid(spark, folder).withColumns(goals.outcome_columns())
+    g = _fixture_grid(spark, folder)
     return g.select("feed_id", "fixture_id", "gm_loss", "gm_draw", "gm_win")
 
 
 def likely_scoreline(spark: SparkSession, folder: str) -> DataFrame:
-    g = _fixture_grid(spark, folder).withColumns(goals.outcome_columns())
+    g = _fixture_grid(spark, folder)
     return g.select("feed_id", "fixture_id", "scoreline", F.col("scoreline_p").alias("p"))
 
 

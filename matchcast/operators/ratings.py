@@ -1,9 +1,10 @@
 """Sequential Elo ratings per league.
 
-Ratings depend on the order of matches, so they are not a window function. A rating only
-matters for its own team's matches, so a league splits into the connected components of its
-fixture graph (teams linked by having played each other). Each component's history is rated in
-one grouped pandas pass, and a league with many separate divisions spreads over many tasks.
+Ratings depend on the order of matches, so they are not a window function. A league is rated
+in one grouped pandas pass when its size is within a bound. A rating only matters for its own
+team's matches, so a larger league splits into the connected components of its fixture graph
+(teams linked by having played each other), and a league with many separate divisions spreads
+over many tasks.
 
 Between seasons every known rating moves a quarter of the way to the mean. A team's rating is
 brought forward lazily: before its next match it is moved once per season boundary crossed
@@ -175,28 +176,46 @@ def _side_ratings(rated: DataFrame) -> DataFrame:
     )))
 
 
+def _oversized(df: DataFrame, key, limit: int) -> DataFrame:
+    """Keys of ``df`` groups with more than ``limit`` rows (at most rows / limit of them)."""
+    return cut_lineage(df.groupBy(*key).count().filter(F.col("count") > limit).drop("count"))
+
+
 def elo_ratings(matches: DataFrame, max_group_matches: int = MAX_GROUP_MATCHES) -> DataFrame:
     """Each side's rating before and after every match, per league.
 
     ``matches`` are current matches. Output: match_id, league_id, match_date, home_team,
     away_team, elo_home_pre, elo_away_pre, elo_home_post and elo_away_post.
+
+    A league of at most ``max_group_matches`` matches is rated in one task. Larger leagues are
+    split into connected components; components still larger are rated season by season.
     """
     m = matches.select(
         "match_id", "league_id", "season", "match_date", "home_team", "away_team",
         home_result().alias("hr"),
     )
     m = m.join(season_order(m), ["league_id", "season"]).drop("season").persist()
-    comps = connected_components(m.select("league_id", "home_team", "away_team"), ["league_id"])
-    m = m.join(comps.withColumnRenamed("team", "home_team"), ["league_id", "home_team"])
-    sizes = m.groupBy("league_id", "component").count()
-    big = cut_lineage(sizes.filter(F.col("count") > max_group_matches).drop("count"))
-    key = ["league_id", "component"]
-    if big.limit(1).count():
-        regular = m.join(big, key, "left_anti")
-        heavy = _rate_by_season(m.join(big, key, "left_semi"))
+    big_leagues = _oversized(m, ["league_id"], max_group_matches)
+    parts = []
+    if big_leagues.limit(1).count() == 0:
+        small = m
     else:
-        regular, heavy = m, None
-    rated = regular.groupBy(*key).applyInPandas(_rate_history, ELO_SCHEMA)
-    out = cut_lineage(rated if heavy is None else rated.unionByName(heavy))
+        small = m.join(big_leagues, "league_id", "left_anti")
+        large = m.join(big_leagues, "league_id", "left_semi")
+        comps = connected_components(large.select("league_id", "home_team", "away_team"),
+                                     ["league_id"])
+        large = large.join(comps.withColumnRenamed("team", "home_team"),
+                           ["league_id", "home_team"])
+        key = ["league_id", "component"]
+        big_comps = _oversized(large, key, max_group_matches)
+        if big_comps.limit(1).count():
+            parts.append(_rate_by_season(large.join(big_comps, key, "left_semi")))
+            large = large.join(big_comps, key, "left_anti")
+        parts.append(large.groupBy(*key).applyInPandas(_rate_history, ELO_SCHEMA))
+    parts.append(small.groupBy("league_id").applyInPandas(_rate_history, ELO_SCHEMA))
+    rated = parts[0]
+    for p in parts[1:]:
+        rated = rated.unionByName(p)
+    out = cut_lineage(rated)
     m.unpersist()
     return out

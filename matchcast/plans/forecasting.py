@@ -32,9 +32,9 @@ def fixture_report(requests: DataFrame, team_rows: DataFrame, params: DataFrame,
         "league_id", F.col("team").alias("home_team"), F.col("opponent").alias("away_team"),
         "meetings", "draw_rate", "history",
     )
-    grid = goals.with_grid(goals.with_rates(
-        checked.filter("valid").select("request_id", "league_id", "home_team", "away_team"), params
-    )).withColumns(goals.outcome_columns()).select("request_id", "scoreline")
+    valid_req = checked.filter("valid").select("request_id", *goals.PAIR_KEY)
+    grid = valid_req.join(goals.pair_grids(valid_req, params), list(goals.PAIR_KEY)).select(
+        "request_id", "scoreline")
     out = (checked.join(probs, "request_id", "left")
            .join(insights, ["league_id", "home_team", "away_team"], "left")
            .join(grid, "request_id", "left"))
@@ -67,8 +67,8 @@ def forecast_upcoming_fixtures(fixtures: DataFrame, team_rows: DataFrame, params
         F.min(F.col("elo_diff").isNotNull()).alias("ok")
     ).filter("ok").select("fkey")
     probs = scoring.predict_bidirectional(feats.join(known, "fkey", "left_semi"), model, key="fkey")
-    grid = goals.with_grid(goals.with_rates(fx, params)).withColumns(goals.outcome_columns())
-    g = grid.select("fkey", "gm_loss", "gm_draw", "gm_win", "scoreline")
-    out = fx.join(probs, "fkey", "left").join(g, "fkey", "left")
+    g = goals.pair_grids(fx, params).select(*goals.PAIR_KEY, "gm_loss", "gm_draw", "gm_win",
+                                            "scoreline")
+    out = fx.join(probs, "fkey", "left").join(g, list(goals.PAIR_KEY), "left")
     return out.select("feed_id", "fixture_id", "league_id", "kickoff", "home_team", "away_team",
                       "p_loss", "p_draw", "p_win", "gm_loss", "gm_draw", "gm_win", "scoreline")
