@@ -31,3 +31,13 @@ def read(spark: SparkSession, folder: str, name: str, columns=None) -> DataFrame
 def deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The result store without the note column, which can be kilobytes per row."""
     return read(spark, folder, "match_results", MATCH_COLUMNS)
+
+
+def read_optional(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
+    """Read table ``name`` if it is stored, else an empty DataFrame with ``schema``."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(path_of(folder, name))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(path):
+        return spark.read.schema(schema).parquet(path_of(folder, name))
+    return spark.createDataFrame([], schema)
