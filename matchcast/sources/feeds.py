@@ -14,15 +14,14 @@ from pyspark.sql import types as T
 from matchcast.functions.columns import local_matchday
 from matchcast.sources.aliases import apply_aliases
 
-_SIDE = T.StructType([T.StructField("id", T.StringType()), T.StructField("title", T.StringType())])
+# Only the fields the jobs read are declared, so the parser materialises nothing else.
+_SIDE = T.StructType([T.StructField("title", T.StringType())])
 _PAIR = T.StructType([T.StructField("h", T.StringType()), T.StructField("a", T.StringType())])
 XG_DOCUMENT = T.StructType([
     T.StructField("dates", T.ArrayType(T.StructType([
-        T.StructField("id", T.StringType()),
         T.StructField("isResult", T.StringType()),
         T.StructField("h", _SIDE),
         T.StructField("a", _SIDE),
-        T.StructField("goals", _PAIR),
         T.StructField("xG", _PAIR),
         T.StructField("datetime", T.StringType()),
     ]))),
