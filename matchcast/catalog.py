@@ -624,3 +624,7 @@ def score_rows(spark: SparkSession, folder: str) -> DataFrame:
     f = _features(spark, folder).na.drop(subset=["form20", "opp_form20", "h2h_record"])
     return scoring.score_rows(f, scoring.FixedFormModel()).select(
         "match_id", "team", "p_loss", "p_draw", "p_win", "pick")
+
+
+def elo_table(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.elo_table(_team_rows_elo(spark, folder))

@@ -51,3 +51,23 @@ def test_all_paths_match_sequential_loop(spark, odd, limit):
     assert len(j) == len(exp) == len(got)
     for c in ("elo_home_pre", "elo_away_pre", "elo_home_post", "elo_away_post"):
         assert (j[c] - j[f"{c}_got"]).abs().max() < 1e-9
+
+
+def test_elo_table_holds_latest_ratings(spark, tiny):
+    from matchcast import catalog
+
+    got = catalog.elo_table(spark, tiny).toPandas()
+    cur = oracles.current_matches_pdf(tiny)
+    exp = oracles.elo_loop(cur).merge(cur[["match_id", "match_date", "home_team", "away_team"]],
+                                      on="match_id")
+    sides = [exp[["league_id", "match_date", "match_id", t, p]].rename(columns={t: "team", p: "elo"})
+             for t, p in (("home_team", "elo_home_post"), ("away_team", "elo_away_post"))]
+    import pandas as pd
+    last = (pd.concat(sides).sort_values(["match_date", "match_id"])
+            .groupby(["league_id", "team"]).tail(1).set_index(["league_id", "team"])["elo"])
+    g = got.set_index(["league_id", "team"])
+    assert len(g) == len(last)
+    assert (g["elo"] - last.loc[g.index]).abs().max() < 1e-9
+    for _, grp in got.groupby("league_id"):
+        assert sorted(grp["rank"]) == list(range(1, len(grp) + 1))
+        assert grp.sort_values("rank")["elo"].is_monotonic_decreasing
