@@ -193,9 +193,11 @@ CUTOFF = "2025-08-01"
 
 
 def _team_rows_elo(spark: SparkSession, folder: str) -> DataFrame:
+    """Team rows with post-match ratings, cached because snapshots, head-to-head summaries
+    and counts all read them."""
     cur = _current(spark, folder)
     rows = perspective.team_perspective(cur)
-    return snapshots.team_rows_with_elo(rows, ratings.elo_ratings(cur))
+    return snapshots.team_rows_with_elo(rows, ratings.elo_ratings(cur)).persist()
 
 
 def _requests(spark: SparkSession, folder: str) -> DataFrame:
