@@ -94,3 +94,25 @@ def test_html_links_and_tables(spark):
                    for r in pages.extract_html_tables(p).collect())
     assert cells == [(0, 0, "Date", "2024-08-01"), (0, 1, "Sh", "1,204"),
                      (1, 0, "Date", "2024-08-08"), (1, 1, "Sh", "")]
+
+
+def test_upsert_is_idempotent(spark, tiny):
+    from pyspark.sql import functions as F
+
+    from matchcast import tables
+
+    files = tables.read(spark, tiny, "result_files", ["path", "fetched_at", "body"])
+    aliases = tables.read(spark, tiny, "team_aliases", ["source", "alias", "team"])
+    updates = results.ingest_results(files, aliases, keep_order=True).persist()
+    store = results.current_matches(tables.deliveries(spark, tiny))
+    once = results.upsert_results(store, updates).persist()
+    twice = results.upsert_results(once.drop("origin"), updates)
+    key = list(results.NATURAL_KEY)
+    cols = [c for c in once.columns if c != "origin"]
+    a = once.select(*cols).orderBy(*key, "match_id").collect()
+    b = twice.select(*cols).orderBy(*key, "match_id").collect()
+    assert a == b
+    counts = {r["origin"]: r["count"] for r in once.groupBy("origin").count().collect()}
+    assert counts.get("updated", 0) > 0
+    assert once.count() == store.count() + counts.get("inserted", 0)
+    assert once.filter(F.col("origin") == "inserted").filter(F.col("match_id").isNotNull()).count() == 0
