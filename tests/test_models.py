@@ -49,3 +49,22 @@ def test_folds_follow_positions(spark, split):
     assert folded["test_fold"].isna().sum() == n - 5 * t
     counts = folded["test_fold"].value_counts().to_dict()
     assert all(counts[k] == t for k in range(5))
+
+
+def test_saved_model_reloads_with_same_forecasts(spark, split):
+    import json
+    import os
+    import tempfile
+
+    from matchcast.sources import sinks
+
+    train, test = split
+    model = models.fit("logistic", train)
+    root = tempfile.mkdtemp(prefix="models-")
+    path = sinks.save_model_version(model, root, "v1", model.inputs)
+    meta = json.loads(open(os.path.join(path, "metadata.json")).read())
+    assert meta["version"] == "v1" and meta["features"] == list(model.inputs)
+    again = models.load("logistic", f"{path}/model")
+    a = model.transform(test).select("match_id", "team", "p_win").orderBy("match_id", "team").collect()
+    b = again.transform(test).select("match_id", "team", "p_win").orderBy("match_id", "team").collect()
+    assert a == b
