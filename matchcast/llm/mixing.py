@@ -23,7 +23,7 @@ WEIGHTS = {
     "origin": {},
 }
 MAX_EPOCHS = 4
-SLOT_BITS = 16
+SLOT_BITS = 12
 
 
 def with_leaves(docs: DataFrame) -> DataFrame:
