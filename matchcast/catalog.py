@@ -16,7 +16,7 @@ from matchcast.operators import features as feat
 from matchcast.operators import form, models, ratings, reports, scoring, selection, snapshots
 from matchcast.operators import schedule as schedule_ops
 from matchcast.sources import aliases as alias_src
-from matchcast.plans import forecasting, training, weekly
+from matchcast.plans import forecasting, weekly
 from matchcast.sources import feeds, pages, results
 from matchcast.streaming import results_stream
 
@@ -456,7 +456,10 @@ def _current_with_xg(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_schema_and_dates(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.check_schema_and_dates(_current(spark, folder))
+    stored = tables.read(spark, folder, "match_results")
+    dated = stored.select("match_id", "league_id", "match_date", "loaded_at")
+    latest = dated.groupBy("match_id").agg(F.max_by(F.struct("league_id", "match_date"), "loaded_at").alias("m"))
+    return quality.check_schema_and_dates(latest.select("match_id", "m.*"), stored.columns)
 
 
 def check_results(spark: SparkSession, folder: str) -> DataFrame:
@@ -551,18 +554,6 @@ def fit_subsampled_boosting(spark: SparkSession, folder: str) -> DataFrame:
     return _fit_and_score(spark, folder, "subsampled_boosting")
 
 
-def grid_search(spark: SparkSession, folder: str) -> DataFrame:
-    train, _, _ = _train_test(spark, folder)
-    folded = session.cut_lineage(selection.time_series_folds(train))
-    rows, _ = models.grid_search(folded, grids=training.QUICK_GRIDS)
-    return spark.createDataFrame(
-        [(r["family"], r["setting"], float(r["mean_macro_f1"]), [float(x) for x in r["fold_scores"]],
-          int(r["rank"]), bool(r["best"])) for r in rows],
-        "family string, setting string, mean_macro_f1 double, fold_scores array<double>, "
-        "rank int, best boolean",
-    )
-
-
 def calibrate_isotonic(spark: SparkSession, folder: str) -> DataFrame:
     train, test, _ = _train_test(spark, folder)
     folded = session.cut_lineage(selection.time_series_folds(train))
@@ -570,24 +561,6 @@ def calibrate_isotonic(spark: SparkSession, folder: str) -> DataFrame:
     return model.transform(test).select("match_id", "team", *models.PROBS)
 
 
-def train_and_select(spark: SparkSession, folder: str) -> DataFrame:
-    _, _, split = _train_test(spark, folder)
-    board, _ = training.train_and_select(spark, split, grids=training.QUICK_GRIDS)
-    return board
-
-
-def walk_forward_backtest(spark: SparkSession, folder: str) -> DataFrame:
-    cur = _current(spark, folder)
-    rows = feat.complete_rows(feat.build_features(cur, _xg(spark, folder)))
-    market = metrics.implied_probabilities(cur)
-    return training.walk_forward_backtest(spark, rows, market, grids=training.QUICK_GRIDS)
-
-
-def compare_feature_sets(spark: SparkSession, folder: str) -> DataFrame:
-    _, _, split = _train_test(spark, folder, extra=True)
-    return training.compare_feature_sets(spark, split, grids=training.QUICK_GRIDS)
-
-
 # ---------------------------------------------------------------------------------------------
 # Forecasting, the weekly job and streams
 
@@ -608,18 +581,23 @@ def monitor_and_retrain(spark: SparkSession, folder: str) -> DataFrame:
     updates = results.ingest_results(files, _aliases(spark, folder), keep_order=True)
     return weekly.monitor_and_retrain(
         spark, _current(spark, folder), updates, _xg(spark, folder), _forecasts(spark, folder),
-        AS_OF, CUTOFF, grids=training.QUICK_GRIDS,
+        AS_OF, CUTOFF,
     )
 
 
+def _delivery_files(folder: str) -> str:
+    """The delivery table as a pattern: a stream reads a single file only by pattern."""
+    return tables.path_of(folder, "{match_results}")
+
+
 def stream_match_updates(spark: SparkSession, folder: str) -> DataFrame:
     session.prepare(spark)
-    return results_stream.stream_match_updates(spark, folder, glob="match_results.parquet")
+    return results_stream.stream_match_updates(spark, _delivery_files(folder))
 
 
 def stream_team_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     session.prepare(spark)
-    return results_stream.stream_team_snapshots(spark, folder, glob="match_results.parquet")
+    return results_stream.stream_team_snapshots(spark, _delivery_files(folder))
 
 
 def score_rows(spark: SparkSession, folder: str) -> DataFrame:

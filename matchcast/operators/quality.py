@@ -42,9 +42,12 @@ def previous_in_order(df: DataFrame, group: str, order: str, value: str,
                           ).drop("chunk", "carry")
 
 
-def check_schema_and_dates(matches: DataFrame, min_year: int = 2015) -> DataFrame:
-    """Required columns present, dates non-decreasing in id order, no year before ``min_year``."""
-    present = sum(1 for c in REQUIRED_COLUMNS if c in matches.columns)
+def check_schema_and_dates(matches: DataFrame, stored_columns=None, min_year: int = 2015) -> DataFrame:
+    """Required columns present, dates non-decreasing in id order, no year before ``min_year``.
+
+    ``stored_columns`` are those of the stored table, where ``matches`` are a selection of it.
+    """
+    present = sum(1 for c in REQUIRED_COLUMNS if c in (stored_columns or matches.columns))
     m = previous_in_order(matches.select("league_id", "match_id", "match_date"),
                           "league_id", "match_id", "match_date")
     agg = m.groupBy("league_id").agg(

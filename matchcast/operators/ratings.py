@@ -1,30 +1,23 @@
 """Sequential Elo ratings per league.
 
-Ratings depend on the order of matches, so they are not a window function. A league is rated
-in one grouped pandas pass when its size is within a bound. A rating only matters for its own
-team's matches, so a larger league splits into the connected components of its fixture graph
-(teams linked by having played each other), and a league with many separate divisions spreads
-over many tasks.
-
-Between seasons every known rating moves a quarter of the way to the mean. A team's rating is
-brought forward lazily: before its next match it is moved once per season boundary crossed
-since its last match, which is what moving every rating at every boundary amounts to.
-
-Where promotion and relegation tie a league's divisions into one oversized component, the
-component is rated season by season instead: within a season its divisions separate again, and
-only the ratings carried between seasons link them.
+Ratings depend on the order of matches, so they are not a window function. Spark deals the matches
+by league and sorts each partition; one pass over the sorted rows rates them, holding only the
+current league's ratings. The same pass serves leagues of every size.
+
+Whenever the season label changes from one match to the next, every known rating moves a quarter of
+the way to the mean. A rating is brought forward when its team plays again: it is moved once per
+change of label since its last match, which comes to the same.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from matchcast.functions.columns import home_result
 from matchcast.session import cut_lineage
-from matchcast.sources.results import season_order
 
 START = 1400.0
 MEAN = 1500.0
@@ -32,190 +25,59 @@ REGRESSION = 0.25
 K = 20.0
 HOME_EDGE = 60.0
 SCALE = 400.0
-# Components with more matches than this are rated season by season.
-MAX_GROUP_MATCHES = 200_000
-
-ELO_SCHEMA = T.StructType([
-    T.StructField("match_id", T.LongType()),
-    T.StructField("league_id", T.LongType()),
-    T.StructField("match_date", T.DateType()),
-    T.StructField("home_team", T.StringType()),
-    T.StructField("away_team", T.StringType()),
-    T.StructField("elo_home_pre", T.DoubleType()),
-    T.StructField("elo_away_pre", T.DoubleType()),
-    T.StructField("elo_home_post", T.DoubleType()),
-    T.StructField("elo_away_post", T.DoubleType()),
-])
-_OUT = [f.name for f in ELO_SCHEMA.fields]
-
-
-def connected_components(edges: DataFrame, key, max_rounds: int = 100) -> DataFrame:
-    """Connected components of the team graph within each ``key`` group.
-
-    ``edges`` holds ``key`` columns plus home_team and away_team. Output: ``key``, team and
-    component (the least team name reachable). Labels spread by min-label propagation, one
-    join per round, until no label changes.
-    """
-    key = list(key)
-    links = edges.select(*key, F.col("home_team").alias("a"), F.col("away_team").alias("b"))
-    links = links.union(
-        links.select(*key, F.col("b").alias("a"), F.col("a").alias("b"))
-    ).distinct().persist()
-    labels = (
-        links.groupBy(*key, "a").agg(F.least(F.col("a"), F.min("b")).alias("label"))
-        .withColumnRenamed("a", "team")
-    )
-    for _ in range(max_rounds):
-        spread = (
-            links.join(labels.withColumnRenamed("team", "b"), key + ["b"])
-            .groupBy(*key, "a").agg(F.min("label").alias("nb"))
-            .withColumnRenamed("a", "team")
-        )
-        nxt = cut_lineage(labels.join(spread, key + ["team"], "left").select(
-            *key, "team", F.least("label", F.coalesce("nb", "label")).alias("label"),
-            F.coalesce(F.col("nb") < F.col("label"), F.lit(False)).alias("changed"),
-        ))
-        labels = nxt.drop("changed")
-        if not nxt.filter("changed").limit(1).count():
-            break
-    return labels.withColumnRenamed("label", "component")
-
-
-def _regressed(rating: float, boundaries: int) -> float:
-    for _ in range(boundaries):
-        rating = rating + REGRESSION * (MEAN - rating)
-    return rating
-
-
-def _rate(m: pd.DataFrame, ratings: dict) -> pd.DataFrame:
-    """Rate matches in order. ``ratings`` maps team to (rating, season index of that rating)."""
-    m = m.sort_values(["match_date", "match_id"], kind="mergesort")
-    hp, ap, hq, aq = [], [], [], []
-    for home, away, res, s in zip(m["home_team"], m["away_team"], m["hr"], m["season_index"]):
-        hr_, hs = ratings.get(home, (START, s))
-        ar_, as_ = ratings.get(away, (START, s))
-        h = _regressed(hr_, s - hs)
-        a = _regressed(ar_, s - as_)
-        hp.append(h)
-        ap.append(a)
-        if res is not None and res == res:
-            expected = 1.0 / (1.0 + 10.0 ** ((a - h - HOME_EDGE) / SCALE))
-            delta = K * (float(res) / 2.0 - expected)
-            h, a = h + delta, a - delta
-        ratings[home] = (h, s)
-        ratings[away] = (a, s)
-        hq.append(h)
-        aq.append(a)
-    return pd.DataFrame({
-        "match_id": m["match_id"].to_numpy(), "league_id": m["league_id"].to_numpy(),
-        "match_date": m["match_date"].to_numpy(),
-        "home_team": m["home_team"].to_numpy(), "away_team": m["away_team"].to_numpy(),
-        "elo_home_pre": hp, "elo_away_pre": ap, "elo_home_post": hq, "elo_away_post": aq,
-    })
-
-
-def _rate_history(m: pd.DataFrame) -> pd.DataFrame:
-    return _rate(m, {})
-
-
-def _rate_season(m: pd.DataFrame, seeds: pd.DataFrame) -> pd.DataFrame:
-    ratings = {
-        t: (r, int(s)) for t, r, s in zip(seeds["team"], seeds["rating"], seeds["rated_season"])
-        if r is not None and r == r
-    }
-    return _rate(m, ratings)
-
-
-def _rate_by_season(m: DataFrame) -> DataFrame:
-    """Season-by-season rating of oversized components; one job per season."""
-    groups = connected_components(
-        m.select("league_id", "season_index", "home_team", "away_team"),
-        ["league_id", "season_index"],
-    )
-    m = m.drop("component").join(
-        groups.withColumnRenamed("team", "home_team"), ["league_id", "season_index", "home_team"]
-    )
-    n = m.agg(F.max("season_index")).first()[0]
-    parts = []
-    key = ["league_id", "component"]
-    for s in range(-1 if n is None else n + 1):
-        batch = m.filter(F.col("season_index") == s)
-        teams = groups.filter(F.col("season_index") == s).select("league_id", "component", "team")
-        if parts:
-            done = parts[0]
-            for p in parts[1:]:
-                done = done.unionByName(p)
-            last = _side_ratings(done).groupBy("league_id", "team").agg(
-                F.max_by(F.struct("post", "season_index"), F.struct("match_date", "match_id"))
-                .alias("r")
-            ).select("league_id", "team", F.col("r.post").alias("rating"),
-                     F.col("r.season_index").alias("rated_season"))
-            seeds = teams.join(last, ["league_id", "team"], "left")
-        else:
-            seeds = teams.withColumns({"rating": F.lit(None).cast("double"),
-                                       "rated_season": F.lit(None).cast("int")})
-        seeds = seeds.select(*[F.col(c).alias(c) for c in (*key, "team", "rating", "rated_season")])
-        rated = batch.groupBy(*key).cogroup(seeds.groupBy(*key)).applyInPandas(
-            _rate_season, ELO_SCHEMA
-        )
-        parts.append(cut_lineage(rated.withColumn("season_index", F.lit(s))))
-    if not parts:
-        return None
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*_OUT)
-
-
-def _side_ratings(rated: DataFrame) -> DataFrame:
-    return rated.select(F.inline(F.array(
-        F.struct("league_id", F.col("home_team").alias("team"), "match_date", "match_id",
-                 "season_index", F.col("elo_home_post").alias("post")),
-        F.struct("league_id", F.col("away_team").alias("team"), "match_date", "match_id",
-                 "season_index", F.col("elo_away_post").alias("post")),
-    )))
-
-
-def _oversized(df: DataFrame, key, limit: int) -> DataFrame:
-    """Keys of ``df`` groups with more than ``limit`` rows (at most rows / limit of them)."""
-    return cut_lineage(df.groupBy(*key).count().filter(F.col("count") > limit).drop("count"))
-
-
-def elo_ratings(matches: DataFrame, max_group_matches: int = MAX_GROUP_MATCHES) -> DataFrame:
+
+_KEPT = ["match_id", "league_id", "match_date", "home_team", "away_team"]
+_RATED = ["elo_home_pre", "elo_away_pre", "elo_home_post", "elo_away_post"]
+_SCHEMA = ("match_id long, league_id long, match_date date, home_team string, away_team string, "
+           + ", ".join(f"{c} double" for c in _RATED))
+
+
+class LeagueTable:
+    """Ratings of one league while its matches go by in order."""
+
+    def __init__(self):
+        self.ratings: dict[str, tuple[float, int]] = {}   # rating, and the label changes it includes
+        self.season, self.changes = None, 0
+
+    def enter_season(self, season: str) -> None:
+        if self.season is not None and season != self.season:
+            self.changes += 1
+        self.season = season
+
+    def rating(self, team: str) -> float:
+        value, included = self.ratings.get(team, (START, self.changes))
+        return MEAN + (value - MEAN) * (1 - REGRESSION) ** (self.changes - included)
+
+    def play(self, home: str, away: str, result: float) -> tuple[float, float, float, float]:
+        """Ratings of both sides before and after a match; without a result they stay."""
+        h, a = self.rating(home), self.rating(away)
+        gain = 0.0
+        if result == result:
+            gain = K * (result / 2 - 1 / (1 + 10 ** ((a - h - HOME_EDGE) / SCALE)))
+        self.ratings[home], self.ratings[away] = (h + gain, self.changes), (a - gain, self.changes)
+        return h, a, h + gain, a - gain
+
+
+def _rate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    league, table = None, LeagueTable()
+    for batch in batches:
+        rated = []
+        for row in zip(*(batch[c] for c in ("league_id", "season", "home_team", "away_team", "result"))):
+            if row[0] != league:
+                league, table = row[0], LeagueTable()
+            table.enter_season(row[1])
+            rated.append(table.play(*row[2:]))
+        yield pd.concat([batch[_KEPT], pd.DataFrame(rated, columns=_RATED, index=batch.index)], axis=1)
+
+
+def elo_ratings(matches: DataFrame) -> DataFrame:
     """Each side's rating before and after every match, per league.
 
     ``matches`` are current matches. Output: match_id, league_id, match_date, home_team,
     away_team, elo_home_pre, elo_away_pre, elo_home_post and elo_away_post.
-
-    A league of at most ``max_group_matches`` matches is rated in one task. Larger leagues are
-    split into connected components; components still larger are rated season by season.
     """
-    m = matches.select(
-        "match_id", "league_id", "season", "match_date", "home_team", "away_team",
-        home_result().alias("hr"),
+    ordered = (
+        matches.select(*_KEPT, "season", home_result().cast("double").alias("result"))
+        .repartition("league_id").sortWithinPartitions("league_id", "match_date", "match_id")
     )
-    m = m.join(season_order(m), ["league_id", "season"]).drop("season").persist()
-    big_leagues = _oversized(m, ["league_id"], max_group_matches)
-    parts = []
-    if big_leagues.limit(1).count() == 0:
-        small = m
-    else:
-        small = m.join(big_leagues, "league_id", "left_anti")
-        large = m.join(big_leagues, "league_id", "left_semi")
-        comps = connected_components(large.select("league_id", "home_team", "away_team"),
-                                     ["league_id"])
-        large = large.join(comps.withColumnRenamed("team", "home_team"),
-                           ["league_id", "home_team"])
-        key = ["league_id", "component"]
-        big_comps = _oversized(large, key, max_group_matches)
-        if big_comps.limit(1).count():
-            parts.append(_rate_by_season(large.join(big_comps, key, "left_semi")))
-            large = large.join(big_comps, key, "left_anti")
-        parts.append(large.groupBy(*key).applyInPandas(_rate_history, ELO_SCHEMA))
-    parts.append(small.groupBy("league_id").applyInPandas(_rate_history, ELO_SCHEMA))
-    rated = parts[0]
-    for p in parts[1:]:
-        rated = rated.unionByName(p)
-    out = cut_lineage(rated)
-    m.unpersist()
-    return out
+    return cut_lineage(ordered.mapInPandas(_rate, _SCHEMA))

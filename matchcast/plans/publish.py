@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from matchcast import catalog, session, tables
 from matchcast.operators import features as feat
-from matchcast.operators import goals, metrics
+from matchcast.operators import goals, metrics, monitor
 from matchcast.plans import training
 from matchcast.sources import pages, results, sinks
 
@@ -71,9 +71,15 @@ def publish_drift_report(spark: SparkSession, folder: str, out: str) -> str:
 
 
 def append_evaluations(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """Append this run's evaluation records to the stored history; returns the history."""
-    records = catalog.evaluate_window(spark, folder).withColumn("model_version", F.lit("v42"))
-    return sinks.append_history(records, _path(out, "eval_history"))
+    """Append this run's evaluation records to the stored history; returns the history.
+
+    Run ids continue after the greatest one in the history, or from 1 where there is none.
+    """
+    path = _path(out, "eval_history")
+    history = sinks.read_history(spark, path)
+    last = history.agg(F.max("run_id")).first()[0] if history is not None else 0
+    records = monitor.number_records(catalog.evaluate_window(spark, folder), last or 0, "v42")
+    return sinks.append_history(records, path)
 
 
 def publish_backtest(spark: SparkSession, folder: str, out: str, grids=None) -> str:

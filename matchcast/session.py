@@ -42,16 +42,28 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+_written: list[str] = []
+
+
+def delete_intermediate(spark: SparkSession) -> None:
+    """Delete the tables that ``cut_lineage`` wrote in this process; their DataFrames end with them."""
+    while _written:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_written.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write ``df`` as a Parquet table under the checkpoint folder and read it back.
 
     Later stages start from stored data, so a lost executor never replays the earlier plan, and
     the data is computed once (a reliable ``checkpoint`` of an uncached plan computes it twice).
+    The copy stays until ``delete_intermediate``.
     """
     spark = df.sparkSession
     root = ensure_checkpoint_dir(spark)
     path = f"{root.rstrip('/')}/matchcast-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
+    _written.append(path)
     return spark.read.parquet(path)
 
 

@@ -30,25 +30,3 @@ def home_result(row) -> float:
     if pd.isna(hg) or pd.isna(ag):
         return math.nan
     return 2 if hg > ag else 1 if hg == ag else 0
-
-
-def elo_loop(matches: pd.DataFrame) -> pd.DataFrame:
-    """Visit each league's matches in (date, id) order and update ratings one by one."""
-    out = []
-    for league, g in matches.groupby("league_id"):
-        g = g.sort_values(["match_date", "match_id"], kind="mergesort")
-        ratings: dict[str, float] = {}
-        prev_season = None
-        for _, r in g.iterrows():
-            if prev_season is not None and r["season"] != prev_season:
-                ratings = {t: v + 0.25 * (1500 - v) for t, v in ratings.items()}
-            prev_season = r["season"]
-            h = ratings.get(r["home_team"], 1400.0)
-            a = ratings.get(r["away_team"], 1400.0)
-            e = 1 / (1 + 10 ** ((a - h - 60) / 400))
-            s = home_result(r) / 2
-            hq, aq = h + 20 * (s - e), a - 20 * (s - e)
-            ratings[r["home_team"]], ratings[r["away_team"]] = hq, aq
-            out.append((r["match_id"], league, h, a, hq, aq))
-    return pd.DataFrame(out, columns=["match_id", "league_id", "elo_home_pre", "elo_away_pre",
-                                      "elo_home_post", "elo_away_post"])

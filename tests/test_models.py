@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from matchcast import catalog, session
 from matchcast.operators import models, selection
-from matchcast.plans import training
 
 
 @pytest.fixture(scope="module")
@@ -33,8 +32,8 @@ def test_logistic_beats_uniform(spark, split):
 def test_calibrated_forest_beats_uniform(spark, split):
     train, test = split
     folded = session.cut_lineage(selection.time_series_folds(train))
-    model = models.calibrate_isotonic(folded, "forest", training.QUICK_GRIDS["forest"] and
-                                      models.settings(training.QUICK_GRIDS["forest"])[0])
+    small = models.DEFAULTS["forest"] | {"trees": 40}
+    model = models.calibrate_isotonic(folded, "forest", small)
     scored = model.transform(test)
     _check(scored)
     assert models.forecast_metrics(scored)["log_loss"] < math.log(3)

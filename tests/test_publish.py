@@ -21,8 +21,8 @@ def test_versioned_and_overwritten_outputs(spark, tiny):
 def test_history_only_grows_and_reports_nest(spark, sf001):
     out = tempfile.mkdtemp(prefix="publish-")
     a = publish.append_evaluations(spark, sf001, out).count()
-    b = publish.append_evaluations(spark, sf001, out).count()
-    assert a > 0 and b == 2 * a
+    runs = [r.run_id for r in publish.append_evaluations(spark, sf001, out).collect()]
+    assert a > 0 and sorted(runs) == list(range(1, 2 * a + 1))
     path = publish.publish_drift_report(spark, sf001, out)
     rec = spark.read.json(path).first()
     assert set(["drifted_features", "psi", "top_features"]) <= set(rec.asDict())

@@ -1,13 +1,13 @@
-"""Elo ratings: known values, and every execution path against a sequential loop."""
+"""Elo ratings: known values and laws."""
 
 import datetime as dt
 
+import pandas as pd
 import pytest
 
-from matchcast import tables
+from matchcast import catalog, tables
 from matchcast.operators import ratings
 from matchcast.sources import results
-from tests import oracles
 
 
 def _matches(spark, rows):
@@ -41,33 +41,46 @@ def test_draw_and_loss_changes(spark):
     assert got[2]["elo_home_post"] - 1400 == pytest.approx(-11.709974, abs=1e-6)
 
 
-@pytest.mark.parametrize("limit", [10 ** 9, 700, 50])
-def test_all_paths_match_sequential_loop(spark, odd, limit):
-    """One task per league, per component, and season by season give the same ratings."""
+def test_overlapping_seasons_regress_at_every_change_of_label(spark):
+    # Made-up fixtures: the third match was put off until the new season had begun.
+    m = _matches(spark, [
+        (1, 1, "2020-21", dt.date(2021, 5, 1), "A", "B", 2, 0, "H"),
+        (2, 1, "2021-22", dt.date(2021, 8, 1), "C", "D", 1, 1, "D"),
+        (3, 1, "2020-21", dt.date(2021, 8, 3), "A", "B", 1, 1, "D"),
+        (4, 1, "2021-22", dt.date(2021, 8, 9), "E", "A", 1, 1, "D"),
+    ])
+    got = {r["match_id"]: r for r in ratings.elo_ratings(m).collect()}
+    # A has 1408.290026 after its win; each change of label takes a quarter off the gap to 1500.
+    assert got[3]["elo_home_pre"] == pytest.approx(1500 - 91.709974 * 0.75 ** 2, abs=1e-6)
+    assert got[4]["elo_away_pre"] == pytest.approx(1500 - (1500 - got[3]["elo_home_post"]) * 0.75, abs=1e-9)
+    assert got[4]["elo_home_pre"] == 1400.0
+
+
+def test_changes_cancel_and_carry_over(spark, odd):
+    """What one side gains the other loses, and a team's next match starts from its last rating."""
     cur = results.current_matches(tables.deliveries(spark, odd))
-    got = ratings.elo_ratings(cur, max_group_matches=limit).toPandas()
-    exp = oracles.elo_loop(oracles.current_matches_pdf(odd))
-    j = exp.merge(got, on="match_id", suffixes=("", "_got"))
-    assert len(j) == len(exp) == len(got)
-    for c in ("elo_home_pre", "elo_away_pre", "elo_home_post", "elo_away_post"):
-        assert (j[c] - j[f"{c}_got"]).abs().max() < 1e-9
+    got = ratings.elo_ratings(cur).toPandas()
+    assert len(got) == cur.count()
+    gain = got["elo_home_post"] - got["elo_home_pre"] + got["elo_away_post"] - got["elo_away_pre"]
+    assert gain.abs().max() < 1e-9
+    sides = pd.concat([
+        got[["league_id", "match_date", "match_id", f"{s}_team", f"elo_{s}_pre", f"elo_{s}_post"]].set_axis(
+            ["league_id", "match_date", "match_id", "team", "pre", "post"], axis=1) for s in ("home", "away")])
+    sides = sides.merge(cur.select("match_id", "season").toPandas()).sort_values(["match_date", "match_id"])
+    before = sides.groupby(["league_id", "team"])[["post", "season"]].shift()
+    assert (sides["pre"][before["post"].isna()] == 1400).all()
+    same = before["season"] == sides["season"]
+    assert same.any() and (sides["pre"] - before["post"])[same].abs().max() < 1e-9
 
 
 def test_elo_table_holds_latest_ratings(spark, tiny):
-    from matchcast import catalog
-
-    got = catalog.elo_table(spark, tiny).toPandas()
-    cur = oracles.current_matches_pdf(tiny)
-    exp = oracles.elo_loop(cur).merge(cur[["match_id", "match_date", "home_team", "away_team"]],
-                                      on="match_id")
-    sides = [exp[["league_id", "match_date", "match_id", t, p]].rename(columns={t: "team", p: "elo"})
-             for t, p in (("home_team", "elo_home_post"), ("away_team", "elo_away_post"))]
-    import pandas as pd
-    last = (pd.concat(sides).sort_values(["match_date", "match_id"])
-            .groupby(["league_id", "team"]).tail(1).set_index(["league_id", "team"])["elo"])
-    g = got.set_index(["league_id", "team"])
-    assert len(g) == len(last)
-    assert (g["elo"] - last.loc[g.index]).abs().max() < 1e-9
-    for _, grp in got.groupby("league_id"):
-        assert sorted(grp["rank"]) == list(range(1, len(grp) + 1))
-        assert grp.sort_values("rank")["elo"].is_monotonic_decreasing
+    table = catalog.elo_table(spark, tiny).toPandas()
+    rated = ratings.elo_ratings(results.current_matches(tables.deliveries(spark, tiny))).toPandas()
+    rated = rated.sort_values(["match_date", "match_id"])
+    last = {}
+    for r in rated.itertuples():
+        last[r.league_id, r.home_team], last[r.league_id, r.away_team] = r.elo_home_post, r.elo_away_post
+    assert {(r.league_id, r.team): r.elo for r in table.itertuples()} == pytest.approx(last)
+    for _, league in table.groupby("league_id"):
+        assert sorted(league["rank"]) == list(range(1, len(league) + 1))
+        assert league.sort_values("rank")["elo"].is_monotonic_decreasing

@@ -67,3 +67,12 @@ def test_snapshot_stream_equals_batch_snapshots(spark, tiny):
     got = results_stream.stream_team_snapshots(spark, src).toPandas()
     exp = catalog.team_snapshot(spark, tiny).toPandas()
     assert_frames_match(got, exp, ["league_id", "team", "is_home"])
+
+
+def test_stream_reads_a_table_of_several_part_files(spark, tiny):
+    from matchcast import catalog
+    folder = tempfile.mkdtemp(prefix="parts-")
+    tables.read(spark, tiny, "match_results").repartition(3).write.parquet(tables.path_of(folder, "match_results"))
+    exp = results.current_matches(tables.deliveries(spark, tiny)).toPandas()
+    assert_frames_match(catalog.stream_match_updates(spark, folder).toPandas(), exp, ["match_id"])
+    assert_frames_match(catalog.stream_match_updates(spark, tiny).toPandas(), exp, ["match_id"])
