@@ -95,7 +95,8 @@ def group_bits(n: int, both: np.ndarray, parts: int) -> list[list[int]]:
 
 def choose_thresholds(n: int, both: np.ndarray, max_distance: int = MAX_DISTANCE) -> list[tuple[list[int], int]]:
     """Partitions (bits, threshold) with the least estimated work that still find every pair."""
-    p = np.diag(both) / max(n, 1)
+    n = max(n, 1)
+    p = np.diag(both) / n
     differ = 2 * p * (1 - p)
     best = (np.inf, [])
     for parts in range(1, max_distance + 2):
