@@ -27,6 +27,7 @@ from matchcast.session import cut_lineage
 CAPACITY = 1024
 END = 2                    # id that closes every document
 GROUP_PIECES = 10_000
+PIECES_AT_ONCE = 1000      # pieces that a worker hands on together
 KNOWN_WORDS = 300_000      # words whose ids a worker remembers
 # The split pattern that belongs to the rank file.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -69,9 +70,6 @@ class WordTokenizer:
         return self.plain(first) + b"".join(map(self.known.__getitem__, words))
 
 
-_loaded: dict[str, WordTokenizer] = {}
-
-
 def tokenised_pieces(docs: DataFrame, ranks_file: str, capacity: int = CAPACITY) -> DataFrame:
     """The pieces of every document: doc_id, piece, start, length and ids.
 
@@ -79,18 +77,23 @@ def tokenised_pieces(docs: DataFrame, ranks_file: str, capacity: int = CAPACITY)
     alone. A document above ``capacity`` ids is cut so that only its first piece is shorter. Rows
     that repeat an id are documents of their own.
     """
+    def frame(rows: list[tuple]) -> pd.DataFrame:
+        return pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"]).astype({"doc_id": "Int64"})
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = _loaded.get(ranks_file) or _loaded.setdefault(ranks_file, WordTokenizer(ranks_file))
+        tokenizer = WordTokenizer(ranks_file)  # ends with the task, and its known words too
         end = np.array([END], "<u4").tobytes()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                if len(rows) >= PIECES_AT_ONCE:
+                    yield frame(rows)
+                    rows = []
                 ids = tokenizer.encode(text) + end
                 total = len(ids) // 4
                 edges = [0, *range((total - 1) % capacity + 1, total + 1, capacity)]
                 rows += [(doc_id, k, a, b - a, ids[4 * a:4 * b]) for k, (a, b) in enumerate(zip(edges, edges[1:]))]
-            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
-            yield out.astype({"doc_id": "Int64"})
+            yield frame(rows)
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole().alias("text")).mapInPandas(
         cut, "doc_id long, piece int, start long, length long, ids binary")
