@@ -46,7 +46,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, placed in training sequences."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return packing.pack_pieces(cut_lineage(packing.tokenised_pieces(docs, ranks)))
+    pieces = cut_lineage(packing.tokenised_pieces(docs, ranks).withColumn("_row", F.monotonically_increasing_id()))
+    # Lengths are enough to find the places; the ids join them afterwards, outside of Python.
+    return packing.pack_pieces(pieces.drop("ids")).join(pieces.select("_row", "ids"), "_row").drop("_row")
 
 
 STAGES = [
