@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchcast import tables
-from matchcast.llm.text import fold
+from matchcast.llm.text import fold, in_small_batches
 
 WINDOW = 256            # bytes
 WINDOWS_AT_ONCE = 64
@@ -144,7 +144,7 @@ def identify(docs: DataFrame, net: ByteConvNet | None) -> DataFrame:
         return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
     readable = F.when(F.col("text").rlike(r"\p{L}"), F.col("text").cast("binary"))
     names = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    rows = docs.select(*names, predict(readable).alias("_found"))
+    rows = in_small_batches(docs).select(*names, predict(readable).alias("_found"))
     return rows.select(*names, F.col("_found.lang").alias("lang_pred"), F.col("_found.score").alias("score"))
 
 

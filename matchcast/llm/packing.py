@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchcast import tables
-from matchcast.llm.text import whole
+from matchcast.llm.text import in_small_batches, whole
 from matchcast.session import cut_lineage
 
 CAPACITY = 1024
@@ -95,7 +95,8 @@ def tokenised_pieces(docs: DataFrame, ranks_file: str, capacity: int = CAPACITY)
                 rows += [(doc_id, k, a, b - a, ids[4 * a:4 * b]) for k, (a, b) in enumerate(zip(edges, edges[1:]))]
             yield frame(rows)
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole().alias("text")).mapInPandas(
+    texts = in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), whole().alias("text"))
+    return texts.mapInPandas(
         cut, "doc_id long, piece int, start long, length long, ids binary")
 
 

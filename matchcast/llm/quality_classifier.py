@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchcast import tables
-from matchcast.llm.text import fold, whole
+from matchcast.llm.text import fold, in_small_batches, whole
 
 BUCKETS = 4096
 RANK = 8
@@ -98,7 +98,7 @@ def train(labelled: DataFrame, docs: DataFrame, sample: int = SAMPLE_DOCS) -> Fa
             rows = [(i, *features(t), q) for i, t, q in zip(batch["doc_id"], batch["text"], batch["quality"])]
             yield pd.DataFrame(rows, columns=["doc_id", "features", "amounts", "quality"])
 
-    rows = (docs.select("doc_id", whole().cast("binary").alias("text")).join(F.broadcast(drawn), "doc_id")
+    rows = (in_small_batches(docs).select("doc_id", whole().cast("binary").alias("text")).join(F.broadcast(drawn), "doc_id")
             .select("doc_id", "text", F.col("quality").cast("int").alias("quality"))
             .mapInPandas(extract, "doc_id long, features array<int>, amounts array<float>, quality int").collect())
     rows.sort(key=lambda r: (r.doc_id, r.quality, len(r.features)))
@@ -111,7 +111,7 @@ def classify(docs: DataFrame, model: FactorisationMachine, threshold: float = TH
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series([model.score(t) for t in texts], dtype="float64")
 
-    return docs.withColumn("score", score(whole().cast("binary"))).withColumn(
+    return in_small_batches(docs).withColumn("score", score(whole().cast("binary"))).withColumn(
         "predicted", (F.col("score") >= threshold).cast("int"))
 
 

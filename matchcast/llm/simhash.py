@@ -24,7 +24,7 @@ from pyspark.sql.types import LongType
 
 from matchcast import tables
 from matchcast.llm.components import connected_components
-from matchcast.llm.text import whole
+from matchcast.llm.text import in_small_batches, whole
 from matchcast.session import cut_lineage
 
 BITS = 64
@@ -179,7 +179,7 @@ def near_duplicates(docs: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFr
     and link like any other. Rows may repeat ids or texts; a component of null ids alone has a null
     component_id.
     """
-    prints = cut_lineage(docs.select("doc_id", fingerprint(whole().cast("binary")).alias("fp")))
+    prints = cut_lineage(in_small_batches(docs).select("doc_id", fingerprint(whole().cast("binary")).alias("fp")))
     distinct = cut_lineage(prints.groupBy("fp").agg(F.min("doc_id").alias("first")))
     roots = connected_components(near_links(distinct, max_distance)).select(F.col("node").alias("fp"), "component")
     members = distinct.join(roots, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
