@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from matchcast import tables
 from matchcast.llm.text import fold, in_small_batches
+from matchcast.session import cut_lineage
 
 WINDOW = 256            # bytes
 WINDOWS_AT_ONCE = 64
@@ -24,6 +25,7 @@ WIDTHS = (2, 3, 4)      # bytes that a filter sees
 FILTERS = 12            # of each width
 EMBEDDING = 8
 SAMPLE_PER_LANGUAGE = 600
+SPARE_DRAWS = 4         # documents drawn for each one wanted, as some windows have no letter
 UNKNOWN = "und"
 
 
@@ -97,14 +99,18 @@ def cut_windows(text: bytes) -> np.ndarray:
 def sample_windows(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> DataFrame:
     """At most ``per_language`` windows (lang, window) of each language, from different documents.
 
-    A document gives one window, at a place drawn from its id, so long texts weigh no more.
+    A document gives one window, at a place drawn from its id, so long texts weigh no more. Counts
+    by language set how many documents are drawn, so that a common language fills no task.
     """
+    known = labelled.where("lang is not null and text is not null")
+    sizes = cut_lineage(known.groupBy("lang").agg(F.count(F.lit(1)).alias("documents")))
     places = F.greatest(F.length("text") - WINDOW, F.lit(0)) + 1
-    drawn = labelled.where("lang is not null and text is not null").select(
-        "lang", F.xxhash64("doc_id", F.length("text")).alias("draw"), "text")
+    drawn = known.select("lang", F.xxhash64("doc_id", F.length("text")).alias("draw"), "text")
+    share = F.shiftrightunsigned("draw", 16) / 2.0**48
     first = Window.partitionBy("lang").orderBy("draw", "window")
     return (
-        drawn.select("lang", "draw", F.substring("text", (F.pmod("draw", places) + 1).cast("int"), F.lit(WINDOW)).alias("window"))
+        drawn.join(sizes, "lang").where(share * F.col("documents") <= SPARE_DRAWS * per_language)
+        .select("lang", "draw", F.substring("text", (F.pmod("draw", places) + 1).cast("int"), F.lit(WINDOW)).alias("window"))
         .where(F.col("window").rlike(r"\p{L}"))
         .withColumn("n", F.row_number().over(first)).where(F.col("n") <= per_language)
         .select("lang", "window")
