@@ -68,6 +68,8 @@ class FactorisationMachine:
 
     def fit(self, rows: list[tuple[np.ndarray, np.ndarray, int]], epochs: int = 6, rate: float = 0.1) -> FactorisationMachine:
         """Adaptive-gradient descent on the logistic loss, one document at a time."""
+        if not rows:
+            self.factors[:] = 0
         rng = np.random.default_rng(3)
         seen, seen_factors = np.full(len(self.linear), 1e-3), np.full(self.factors.shape, 1e-3)
         for _ in range(epochs):
@@ -88,7 +90,7 @@ def train(labelled: DataFrame, docs: DataFrame, sample: int = SAMPLE_DOCS) -> Fa
     """Fit on at most ``sample`` of the ``labelled`` ids (doc_id, quality), drawn by hash.
 
     Only those ids are broadcast, and only feature vectors of bounded size reach the driver. Null
-    labels are left out. Without labels every score is near one half.
+    labels are left out. Without labels every score is one half.
     """
     drawn = (labelled.where("quality is not null and doc_id is not null").distinct()
              .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample))
