@@ -93,6 +93,15 @@ def test_passages_exact_and_edited(spark):
     assert got[1].similarity == 79 / 80
 
 
+def test_passage_goes_on_after_neighbouring_changes(spark):
+    shared = prose(3, 80).split()
+    changed = [*shared[:38], "new", *shared[39:42], "new", *shared[43:]]
+    longer = [*shared[:40], *["more"] * 6, *shared[40:]]
+    texts = [(i, " ".join([prose(10 + i, 100), *part, prose(20 + i, 100)])) for i, part in enumerate([shared, changed, longer])]
+    got = {r.doc_id: r for r in passages.repeated_passages(docs(spark, texts)).where("match_id = 0").collect()}
+    assert [(got[i].start_word, got[i].end_word, got[i].similarity) for i in (1, 2)] == [(100, 180, 78 / 80), (100, 186, 80 / 86)]
+
+
 def test_empty_tables(spark):
     none = docs(spark, ODD).limit(0)
     for f in (exact_dedup.exact_duplicates, exact_dedup.drop_exact_duplicates, simhash.near_duplicates,
