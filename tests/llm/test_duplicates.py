@@ -102,6 +102,16 @@ def test_passage_goes_on_after_neighbouring_changes(spark):
     assert [(got[i].start_word, got[i].end_word, got[i].similarity) for i in (1, 2)] == [(100, 180, 78 / 80), (100, 186, 80 / 86)]
 
 
+def test_passages_with_many_changes_are_found(spark):
+    """Sixty words with every 5th, 6th, 7th, 8th or 10th changed, six texts of each kind."""
+    sources = [prose(100 + i, 60).split() for i in range(30)]
+    every = [(5, 6, 7, 8, 10)[i % 5] for i in range(30)]
+    edited = [[f"new{k}" if k % n == n - 1 else w for k, w in enumerate(s)] for s, n in zip(sources, every)]
+    texts = [(i, " ".join([prose(200 + i, 40), *part, prose(300 + i, 40)])) for i, part in enumerate(sources + edited)]
+    got = {(r.doc_id, r.match_id) for r in passages.repeated_passages(docs(spark, texts)).collect()}
+    assert {(30 + i, i) for i in range(30)} <= got
+
+
 def test_empty_tables(spark):
     none = docs(spark, ODD).limit(0)
     for f in (exact_dedup.exact_duplicates, exact_dedup.drop_exact_duplicates, simhash.near_duplicates,
