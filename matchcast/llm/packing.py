@@ -10,6 +10,7 @@ fewer groups and are packed anew, as long as that saves sequences.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -36,7 +37,11 @@ UNEVEN = re.compile("[\\t\\r\\x0b\\x0c\\x1c-\\x1f\\x85\\xa0\\u1680\\u2000-\\u200
 
 
 class WordTokenizer:
-    """Byte-level BPE that remembers the ids of words; a space before a word always starts a token."""
+    """Byte-level BPE that remembers the ids of words; a space before a word always starts a token.
+
+    The added tokens stand in the JSON file beside the rank file. Each has one id wherever a text
+    contains it, and the text on either side is encoded by itself.
+    """
 
     def __init__(self, ranks_file: str):
         with open(ranks_file, "rb") as f:
@@ -46,12 +51,22 @@ class WordTokenizer:
         for token, rank in ranks.items():
             self.lengths[rank] = len(token)
         self.known: dict[str, bytes] = {}
+        with open(os.path.splitext(ranks_file)[0] + ".json", encoding="utf-8") as f:
+            added = json.load(f)["added_tokens"]
+        self.added = {t["content"]: np.array([t["id"]], "<u4").tobytes() for t in added}
+        longest_first = sorted(self.added, key=len, reverse=True)
+        self.at_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
     def plain(self, text: str) -> bytes:
         return np.array(self.bpe.encode_ordinary(text), "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit numbers."""
+        parts = self.at_added.split(text)
+        return b"".join(self.added[part] if i % 2 else self.between(part) for i, part in enumerate(parts))
+
+    def between(self, text: str) -> bytes:
+        """Ids of a text without added tokens."""
         if "  " in text or " \n" in text or "\n " in text or text[:1] == " " or text[-1:] == " " or UNEVEN.search(text):
             return self.plain(text)
         first, *words = text.split(" ")
