@@ -3,8 +3,8 @@
 Documents longer than a sequence are cut; every other document stays whole. Pieces are dealt to
 groups of bounded size, each packed by best-fit decreasing. A dual feasible function gives a lower
 bound on each group's sequences: where the packing meets it, the group is done but for its emptiest
-sequence; otherwise all its sequences with room open again. Opened documents of all groups meet in
-fewer groups and are packed anew, as long as that saves sequences.
+sequence; otherwise the emptier half of its sequences opens again. Opened documents of all groups are
+dealt anew to groups of the same bounded size and packed again, as long as that saves sequences.
 """
 
 from __future__ import annotations
@@ -160,9 +160,10 @@ def _pack_groups(pieces: DataFrame, groups: int, round_: int, capacity: int) ->
         lengths = rows["length"].to_numpy(np.int64)
         bins, offsets, room = best_fit(lengths, capacity)
         room = np.array(room)
-        opened = room > 0
-        if len(room) == least_bins(lengths, capacity):
-            opened &= np.arange(len(room)) == room.argmax()
+        count = 1 if len(room) == least_bins(lengths, capacity) else (len(room) + 1) // 2
+        opened = np.zeros(len(room), bool)
+        opened[np.argsort(-room, kind="stable")[:count]] = True
+        opened &= room > 0
         return rows[names].assign(sequence_id=bins + ((round_ << 20) + key[0] << 24), offset=offsets, opened=opened[bins])
 
     group = F.pmod(F.xxhash64("doc_id", "piece", F.lit(round_)), F.lit(groups)).alias("group")
@@ -184,7 +185,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int =
     while groups > 1:
         done.append(packed.where(~F.col("opened")).drop("opened"))
         opened = packed.where("opened")
-        groups, round_ = min(groups // 2, opened.count() // group_pieces + 1), round_ + 1
+        groups, round_ = opened.count() // group_pieces + 1, round_ + 1
         again = _pack_groups(opened, groups, round_, capacity)
         if bins(again) >= bins(opened):
             packed = opened
