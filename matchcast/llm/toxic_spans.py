@@ -3,8 +3,9 @@
 Only whole documents have labels, so the words of the training documents are labelled first: a word
 of a toxic document is toxic if it, or how it begins, occurs in toxic documents far more often than
 chance allows. The field learns from those words and from the way that toxic words follow each other.
-Its forward-backward marginals say how likely each word is toxic; the highest one is the score of the
-document, and words above one half form its spans.
+Its forward-backward marginals say how likely each word is toxic. Words above one half form the spans
+of a document, and its score is the chance that any of them is toxic (without such words, the highest
+marginal).
 """
 
 from __future__ import annotations
@@ -128,7 +129,7 @@ class ToxicField:
         pairs /= every
         return toxic_now, np.array([np.where(opens, pairs[0], 0), np.where(opens, 0, pairs[0]), np.where(opens, 0, pairs[1])])
 
-    def fit(self, words: Words, toxic: np.ndarray, rounds: int = 60, rate: float = 0.7) -> ToxicField:
+    def fit(self, words: Words, toxic: np.ndarray, rounds: int = 60, rate: float = 1.0) -> ToxicField:
         """Adaptive-gradient ascent on the likelihood of the labelled words, with a slight pull to zero.
 
         Of the sentences without any known feature one in eight is enough.
@@ -157,9 +158,12 @@ class ToxicField:
         odds = self.marginals(words.opens, self.places(words.keys))[0]
         scores = np.zeros(len(texts))
         np.maximum.at(scores, words.text, odds)
+        likely = odds > 0.5
+        clean = np.bincount(words.text[likely], np.log1p(-np.minimum(odds[likely], 1 - 1e-12)), len(texts))
+        scores = np.maximum(scores, -np.expm1(clean))
         out = [(s, []) for s in scores.tolist()]
         last = -2
-        for i in np.flatnonzero(odds > 0.5).tolist():
+        for i in np.flatnonzero(likely).tolist():
             text, spans = words.text[i], out[words.text[i]][1]
             origin = words.letters[words.begin[text]] - 1
             place = [int(words.letters[x] - 1 - origin) for x in (words.start[i], words.end[i])]
