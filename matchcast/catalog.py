@@ -16,7 +16,7 @@ from matchcast.operators import features as feat
 from matchcast.operators import form, models, ratings, reports, scoring, selection, snapshots
 from matchcast.operators import schedule as schedule_ops
 from matchcast.sources import aliases as alias_src
-from matchcast.plans import forecasting, weekly
+from matchcast.plans import forecasting, training, weekly
 from matchcast.sources import feeds, pages, results
 from matchcast.streaming import results_stream
 
@@ -561,6 +561,24 @@ def calibrate_isotonic(spark: SparkSession, folder: str) -> DataFrame:
     return model.transform(test).select("match_id", "team", *models.PROBS)
 
 
+def walk_forward_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    cur = _current(spark, folder)
+    rows = feat.complete_rows(feat.build_features(cur, _xg(spark, folder)))
+    return training.walk_forward_backtest(spark, session.cut_lineage(rows), metrics.implied_probabilities(cur))
+
+
+def grid_search(spark: SparkSession, folder: str) -> DataFrame:
+    return training.grid_search(spark, _train_test(spark, folder)[2])
+
+
+def train_and_select(spark: SparkSession, folder: str) -> DataFrame:
+    return training.train_and_select(spark, _train_test(spark, folder)[2])[0]
+
+
+def compare_feature_sets(spark: SparkSession, folder: str) -> DataFrame:
+    return training.compare_feature_sets(spark, _train_test(spark, folder, extra=True)[2])
+
+
 # ---------------------------------------------------------------------------------------------
 # Forecasting, the weekly job and streams
 

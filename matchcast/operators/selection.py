@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchcast.operators.features import MODEL_INPUTS, complete_rows
+from matchcast.session import cut_lineage
 
 CUTOFF = "2025-08-01"
 N_FOLDS = 5
@@ -40,21 +41,20 @@ def time_split(features: DataFrame, cutoff=CUTOFF, inputs=MODEL_INPUTS) -> DataF
     )
 
 
-def time_positions(rows: DataFrame) -> DataFrame:
-    """Position 0..n-1 in (match_date, match_id, is_home desc) order, without a global window.
+def time_positions(rows: DataFrame, *first) -> DataFrame:
+    """Position 0..n-1 in (match_date, match_id, is_home desc) order, after the columns ``first``.
 
-    A per-date count table (one row per day) gives each day's offset; rows are numbered
-    within their day.
+    Rows are sorted over all tasks; each task's rows then count on from those of the tasks before it.
     """
-    per_day = rows.groupBy("match_date").agg(F.count(F.lit(1)).alias("n_day"))
-    offsets = per_day.select(
-        "match_date",
-        (F.sum("n_day").over(Window.orderBy("match_date")) - F.col("n_day")).alias("offset"),
-    )
-    within = Window.partitionBy("match_date").orderBy("match_id", F.col("is_home").desc())
-    return rows.join(offsets, "match_date").withColumn(
-        "position", (F.col("offset") + F.row_number().over(within) - 1).cast("long")
-    ).drop("offset")
+    order = [*first, "match_date", "match_id", F.col("is_home").desc()]
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = cut_lineage(rows.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+                         .withColumn("__place", F.monotonically_increasing_id()))
+    part = F.shiftright("__place", 33)
+    sizes = placed.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("n"))    # a row for each task
+    before = sizes.select("__part", (F.sum("n").over(Window.orderBy("__part")) - F.col("n")).alias("__before"))
+    return placed.withColumn("__part", part).join(F.broadcast(before), "__part").withColumn(
+        "position", F.col("__before") + F.col("__place") - F.shiftleft("__part", 33)).drop("__part", "__place", "__before")
 
 
 def time_series_folds(train: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
