@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from matchcast import session, tables
 from matchcast.operators import drift, goals, metrics, monitor, perspective, profile, quality
 from matchcast.operators import features as feat
-from matchcast.operators import form, models, ratings, reports, scoring, selection, snapshots
+from matchcast.operators import form, many_fits, models, ratings, reports, scoring, selection, snapshots
 from matchcast.operators import schedule as schedule_ops
 from matchcast.sources import aliases as alias_src
 from matchcast.plans import forecasting, training, weekly
-from matchcast.sources import feeds, pages, results
+from matchcast.sources import feeds, pages, results, sinks
 from matchcast.streaming import results_stream
 
 
@@ -546,19 +546,30 @@ def fit_random_forest(spark: SparkSession, folder: str) -> DataFrame:
     return _fit_and_score(spark, folder, "forest")
 
 
+def _boost_and_score(spark: SparkSession, folder: str, family: str) -> DataFrame:
+    _, test, split = _train_test(spark, folder)
+    return training.single_model(split, family).transform(test).select("match_id", "team", *models.PROBS)
+
+
 def fit_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
-    return _fit_and_score(spark, folder, "boosting")
+    return _boost_and_score(spark, folder, "boosting")
 
 
 def fit_subsampled_boosting(spark: SparkSession, folder: str) -> DataFrame:
-    return _fit_and_score(spark, folder, "subsampled_boosting")
+    return _boost_and_score(spark, folder, "subsampled_boosting")
 
 
 def calibrate_isotonic(spark: SparkSession, folder: str) -> DataFrame:
-    train, test, _ = _train_test(spark, folder)
-    folded = session.cut_lineage(selection.time_series_folds(train))
-    model = models.calibrate_isotonic(folded, "logistic", models.DEFAULTS["logistic"])
-    return model.transform(test).select("match_id", "team", *models.PROBS)
+    _, test, split = _train_test(spark, folder)
+    return training.calibrated_model(split).transform(test).select("match_id", "team", *models.PROBS)
+
+
+def forecast_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the calibrated model as a version, load it, and forecast all upcoming fixtures with it."""
+    model = training.calibrated_model(_train_test(spark, folder)[2])
+    path = sinks.save_model_version(model, session.new_folder(spark, "models"), "v1", model.inputs, {"family": "logistic"})
+    return forecasting.forecast_with_model(
+        _fixtures(spark, folder), _team_rows_elo(spark, folder), many_fits.load(spark, f"{path}/model"))
 
 
 def walk_forward_backtest(spark: SparkSession, folder: str) -> DataFrame:
@@ -599,7 +610,7 @@ def monitor_and_retrain(spark: SparkSession, folder: str) -> DataFrame:
     updates = results.ingest_results(files, _aliases(spark, folder), keep_order=True)
     return weekly.monitor_and_retrain(
         spark, _current(spark, folder), updates, _xg(spark, folder), _forecasts(spark, folder),
-        AS_OF, CUTOFF,
+        AS_OF, CUTOFF, model_root=session.new_folder(spark, "models"),
     )
 
 

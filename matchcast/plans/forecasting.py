@@ -72,3 +72,17 @@ def forecast_upcoming_fixtures(fixtures: DataFrame, team_rows: DataFrame, params
     out = fx.join(probs, "fkey", "left").join(g, list(goals.PAIR_KEY), "left")
     return out.select("feed_id", "fixture_id", "league_id", "kickoff", "home_team", "away_team",
                       "p_loss", "p_draw", "p_win", "gm_loss", "gm_draw", "gm_win", "scoreline")
+
+
+def forecast_with_model(fixtures: DataFrame, team_rows: DataFrame, model) -> DataFrame:
+    """Home-side outcome probabilities and pick of every fixture, from both teams' points of view.
+
+    They are null where a team has too few matches in the league or lacks a model input.
+    """
+    fx = fixtures.withColumn("fkey", F.struct("feed_id", "fixture_id"))
+    feats = snapshots.fixture_features(fx, snapshots.team_snapshot(team_rows), snapshots.h2h_snapshot(team_rows), key="fkey")
+    known = snapshots.team_match_counts(team_rows).filter(F.col("n") >= snapshots.MIN_MATCHES).select("league_id", "team")
+    sides = feats.na.drop(subset=list(snapshots.FIXTURE_FEATURE_COLUMNS)).join(known, ["league_id", "team"], "left_semi")
+    probs = scoring.predict_bidirectional(sides, model, key="fkey")
+    return fx.join(probs, "fkey", "left").select(
+        "feed_id", "fixture_id", "league_id", "home_team", "away_team", *scoring.PROBS, F.col("pick").cast("int").alias("pick"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from matchcast import catalog, session, tables
 from matchcast.operators import features as feat
-from matchcast.operators import goals, metrics, monitor
+from matchcast.operators import goals, monitor
 from matchcast.plans import training
 from matchcast.sources import pages, results, sinks
 
@@ -82,26 +82,25 @@ def append_evaluations(spark: SparkSession, folder: str, out: str) -> DataFrame:
     return sinks.append_history(records, path)
 
 
-def publish_backtest(spark: SparkSession, folder: str, out: str, grids=None) -> str:
+def publish_backtest(spark: SparkSession, folder: str, out: str) -> str:
     path = _path(out, "backtest")
-    cur = catalog._current(spark, folder)
-    rows = feat.complete_rows(feat.build_features(cur, catalog._xg(spark, folder)))
-    market = metrics.implied_probabilities(cur)
-    table = training.walk_forward_backtest(spark, rows, market, grids=grids)
-    sinks.write_table(table, path)
+    sinks.write_table(catalog.walk_forward_backtest(spark, folder), path)
     return path
 
 
 def publish_selected_model(spark: SparkSession, folder: str, out: str, version: str,
                            grids=None) -> DataFrame:
-    """Train and select a classifier, save it and the goal model under one version."""
+    """Train and select a classifier, save it and the goal model under one version.
+
+    The version counts once its metadata are there, which are written last.
+    """
     _, _, split = catalog._train_test(spark, folder)
     board, fitted = training.train_and_select(spark, split, grids=grids)
     best = board.filter("selected").select("family").first()[0]
     root = _path(out, "models")
-    sinks.save_model_version(fitted[best], root, version, feat.MODEL_INPUTS, {"family": best})
     params = goals.fit_goal_model(catalog._current(spark, folder))
     sinks.write_table(params, f"{root}/{version}/goal_params")
+    sinks.save_model_version(fitted[best], root, version, feat.MODEL_INPUTS, {"family": best})
     return board
 
 

@@ -52,6 +52,11 @@ def delete_intermediate(spark: SparkSession) -> None:
         path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def new_folder(spark: SparkSession, kind: str) -> str:
+    """A path under the checkpoint folder that nothing uses yet."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/matchcast-{kind}-{uuid.uuid4().hex}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write ``df`` as a Parquet table under the checkpoint folder and read it back.
 

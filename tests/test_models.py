@@ -2,11 +2,13 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from matchcast import catalog, session
-from matchcast.operators import models, selection
+from matchcast.operators import features, many_fits, metrics, models, selection
+from matchcast.plans import training
 
 
 @pytest.fixture(scope="module")
@@ -29,14 +31,63 @@ def test_logistic_beats_uniform(spark, split):
     assert models.forecast_metrics(scored)["log_loss"] < math.log(3)
 
 
-def test_calibrated_forest_beats_uniform(spark, split):
-    train, test = split
-    folded = session.cut_lineage(selection.time_series_folds(train))
-    small = models.DEFAULTS["forest"] | {"trees": 40}
-    model = models.calibrate_isotonic(folded, "forest", small)
-    scored = model.transform(test)
+def both(split):
+    return split[0].unionByName(split[1])
+
+
+@pytest.mark.parametrize("family, params", [
+    ("logistic", {}), ("forest", {"trees": 40}), ("boosting", {"rounds": 10}), ("subsampled_boosting", {"rounds": 10})])
+def test_calibrated_models_beat_uniform_and_reload(spark, split, tmp_path, family, params):
+    model = training.calibrated_model(both(split), family, params)
+    scored = model.transform(split[1])
     _check(scored)
     assert models.forecast_metrics(scored)["log_loss"] < math.log(3)
+    for curves in model.curves:
+        assert all((np.diff(y) >= 0).all() for _, y in curves)
+    model.save(f"{tmp_path}/model")
+    again = many_fits.load(spark, f"{tmp_path}/model").transform(split[1].select("match_id", "team", *model.inputs))
+    gap = scored.join(again.select("match_id", "team", F.col("p_win").alias("q")), ["match_id", "team"]).agg(
+        F.max(F.abs(F.col("p_win") - F.col("q"))), F.count("q")).first()
+    assert gap[0] < 1e-9 and gap[1] == split[1].count()
+
+
+def test_boosting_without_calibration(spark, split):
+    scored = training.single_model(both(split), "subsampled_boosting", {"rounds": 30}).transform(split[1])
+    _check(scored)
+    assert models.forecast_metrics(scored)["log_loss"] < math.log(3)
+
+
+def test_tuning_and_selection(spark, split):
+    """One small grid for each family: every setting is scored, one is the best, one family is selected."""
+    grids = {"logistic": {"C": [0.01, 1.0]}, "forest": {"max_depth": [3, 6], "min_split": [2], "class_weight": ["none", "draw3"], "trees": [16]},
+             "boosting": {"rounds": [3, 6], "rate": [0.1], "max_depth": [2], "subsample": [1.0]},
+             "subsampled_boosting": {"rounds": [5], "rate": [0.1, 0.3], "max_depth": [4], "subsample": [0.8]}}
+    got = training.grid_search(spark, both(split), grids).toPandas()
+    assert got.groupby("family").size().to_dict() == {"logistic": 2, "forest": 4, "boosting": 2, "subsampled_boosting": 2}
+    assert got.groupby("family")["best"].sum().eq(1).all() and got["mean_macro_f1"].between(0, 1).all()
+    board, fitted = training.train_and_select(spark, both(split), grids)
+    board = board.toPandas()
+    assert board["selected"].sum() == 1 and board.loc[board["selected"], "test_log_loss"].iloc[0] == board["test_log_loss"].min() < math.log(3)
+    assert set(fitted) == set(board["family"])
+
+
+def test_backtest_of_all_seasons(spark, sf001):
+    cur = catalog._current(spark, sf001)
+    rows = session.cut_lineage(features.complete_rows(catalog.build_features(spark, sf001)))
+    small = {"forest": {"trees": 8}, "boosting": {"rounds": 3}, "subsampled_boosting": {"rounds": 3}}
+    got = training.walk_forward_backtest(spark, rows, metrics.implied_probabilities(cur), small).toPandas()
+    seasons = sorted(r[0] for r in rows.select("season").distinct().collect())
+    tested = rows.filter("is_home = 1").filter(F.col("season").isin(seasons[3:]))
+    assert sorted(set(got["season"])) == seasons[3:] and got["n_matches"].sum() == tested.count()
+    assert (got.groupby("season")["model_pick"].nunique() == 1).all()
+    assert (got["model_logloss"] * got["n_matches"]).sum() / got["n_matches"].sum() < math.log(3)
+
+
+def test_newton_steps_match_mllib(spark, split):
+    """The shared logistic fit and MLlib's find the same optimum."""
+    a = training.single_model(both(split), "logistic").transform(split[1])
+    b = models.fit("logistic", split[0]).transform(split[1]).select("match_id", "team", F.col("p_win").alias("q"))
+    assert a.join(b, ["match_id", "team"]).agg(F.max(F.abs(F.col("p_win") - F.col("q")))).first()[0] < 1e-3
 
 
 def test_folds_follow_positions(spark, split):
