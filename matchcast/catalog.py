@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchcast import session, tables
-from matchcast.operators import drift, goals, metrics, monitor, perspective, profile, quality
+from matchcast.operators import drift, goals, metrics, monitor, perspective, profile, projection, quality
 from matchcast.operators import features as feat
 from matchcast.operators import form, many_fits, models, ratings, reports, scoring, selection, snapshots
 from matchcast.operators import schedule as schedule_ops
 from matchcast.sources import aliases as alias_src
+from matchcast.plans import feature_store as store_plan
 from matchcast.plans import forecasting, training, weekly
-from matchcast.sources import feeds, pages, results, sinks
+from matchcast.sources import feeds, pages, reconcile, results, sinks
 from matchcast.streaming import results_stream
 
 
@@ -184,6 +185,19 @@ def build_features(spark: SparkSession, folder: str) -> DataFrame:
     return _features(spark, folder)
 
 
+def elo_by_division(spark: SparkSession, folder: str) -> DataFrame:
+    session.prepare(spark)
+    return ratings.elo_by_division(tables.read(spark, folder, "division_results"))
+
+
+def reconcile_sources(spark: SparkSession, folder: str) -> DataFrame:
+    known = _aliases(spark, folder)
+    files = tables.read(spark, folder, "result_files", ["path", "fetched_at", "body"])
+    feed = tables.read(spark, folder, "xg_feed")
+    return reconcile.reconcile_sources(
+        _current(spark, folder), results.ingest_results(files, known, keep_order=True), feeds.xg_scores(feed, known))
+
+
 # ---------------------------------------------------------------------------------------------
 # Snapshots, fixtures and the goal model
 
@@ -259,6 +273,19 @@ def predict_bidirectional(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.predict_bidirectional(sides, scoring.FixedFormModel())
 
 
+def feature_store(spark: SparkSession, folder: str) -> DataFrame:
+    return store_plan.store(_features(spark, folder), session.new_folder(spark, "features"), AS_OF, CUTOFF)
+
+
+def project_season(spark: SparkSession, folder: str) -> DataFrame:
+    """The final table of every running season, as its remaining fixtures may turn out."""
+    session.prepare(spark)
+    feed, known = tables.read(spark, folder, "fixture_feed"), _aliases(spark, folder)
+    return projection.project_season(
+        feeds.feed_teams(feed, known), feeds.ingest_fixture_feed(feed, known, scheduled=False),
+        league_table(spark, folder), _goal_params(spark, folder))
+
+
 def time_decay_weights(spark: SparkSession, folder: str) -> DataFrame:
     return goals.time_decay_weights(_current(spark, folder))
 
@@ -300,6 +327,10 @@ def score_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.score_forecasts(lab)
 
 
+def forecast_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.forecast_calibration(_current(spark, folder), _forecasts(spark, folder))
+
+
 def classification_report(spark: SparkSession, folder: str) -> DataFrame:
     lab = metrics.labelled_forecasts(_current(spark, folder), _forecasts(spark, folder))
     return metrics.classification_report(lab)
@@ -517,6 +548,11 @@ def scrape_team_match_logs(spark: SparkSession, folder: str) -> DataFrame:
     return pages.scrape_team_match_logs(_pages(spark, folder))
 
 
+def clean_match_log(spark: SparkSession, folder: str) -> DataFrame:
+    stored = _pages(spark, folder)
+    return pages.clean_match_log(pages.scrape_team_match_logs(stored), pages.squad_names(stored), _current(spark, folder))
+
+
 def check_columns_equal(spark: SparkSession, folder: str) -> DataFrame:
     return pages.check_columns_equal(scrape_team_match_logs(spark, folder))
 

@@ -14,7 +14,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from matchcast.functions.columns import home_result
 from matchcast.session import cut_lineage
@@ -81,3 +82,20 @@ def elo_ratings(matches: DataFrame) -> DataFrame:
         .repartition("league_id").sortWithinPartitions("league_id", "match_date", "match_id")
     )
     return cut_lineage(ordered.mapInPandas(_rate, _SCHEMA))
+
+
+def elo_by_division(matches: DataFrame) -> DataFrame:
+    """Each team's rating at the start and end of every season, ranked within its division.
+
+    All divisions of a league share one pool, so teams keep their rating when they change division.
+    ``matches`` have a division and no outcome letter; the goals decide.
+    """
+    rated = elo_ratings(matches.withColumn("outcome", F.lit(None).cast("string"))).join(
+        matches.select("match_id", "season", "division"), "match_id")
+    side = lambda at: F.struct(F.col(f"{at}_team").alias("team"), F.col(f"elo_{at}_pre").alias("before"), F.col(f"elo_{at}_post").alias("after"))
+    when = F.struct("match_date", "match_id")
+    seasons = rated.select("league_id", "season", "division", "match_date", "match_id", F.inline(F.array(side("home"), side("away")))).groupBy(
+        "league_id", "season", "division", "team").agg(
+        F.count(F.lit(1)).alias("matches"), F.min_by("before", when).alias("elo_start"), F.max_by("after", when).alias("elo_end"))
+    rank = Window.partitionBy("league_id", "season", "division").orderBy(F.round("elo_end", 6).desc(), "team")
+    return seasons.withColumn("position", F.row_number().over(rank))

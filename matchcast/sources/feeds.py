@@ -22,6 +22,7 @@ XG_DOCUMENT = T.StructType([
         T.StructField("isResult", T.StringType()),
         T.StructField("h", _SIDE),
         T.StructField("a", _SIDE),
+        T.StructField("goals", _PAIR),
         T.StructField("xG", _PAIR),
         T.StructField("datetime", T.StringType()),
     ]))),
@@ -90,6 +91,18 @@ def ingest_xg_feed(xg_feed: DataFrame, aliases: DataFrame) -> DataFrame:
     return best.select(*key, F.col("b.xg_home").alias("xg_home"), F.col("b.xg_away").alias("xg_away"))
 
 
+def xg_scores(xg_feed: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Season, match day, names and goals of every played match entry, with its document's keys."""
+    seasons = xg_feed.select("doc_id", "season_year")
+    rows = xg_entries(xg_feed).filter(F.lower(F.trim("e.isResult")) == "true").join(seasons, "doc_id").select(
+        "doc_id", "league_id", "fetched_at",
+        F.format_string("%d-%02d", F.col("season_year"), (F.col("season_year") + 1) % 100).alias("season"),
+        F.try_to_timestamp("e.datetime", F.lit("yyyy-MM-dd HH:mm:ss")).alias("kickoff"),
+        F.trim("e.h.title").alias("home_team"), F.trim("e.a.title").alias("away_team"),
+        F.trim("e.goals.h").try_cast("int").alias("home_goals"), F.trim("e.goals.a").try_cast("int").alias("away_goals"))
+    return apply_aliases(rows, aliases, "xg", ["home_team", "away_team"]).withColumn("match_date", local_matchday("kickoff"))
+
+
 def _parsed_fixture_feed(fixture_feed: DataFrame) -> DataFrame:
     return fixture_feed.select(
         "feed_id", "league_id", "fetched_at",
@@ -115,11 +128,12 @@ def _team_name(teams, team_id):
     return F.try_element_at(match, F.lit(1))["name"]
 
 
-def ingest_fixture_feed(fixture_feed: DataFrame, aliases: DataFrame) -> DataFrame:
+def ingest_fixture_feed(fixture_feed: DataFrame, aliases: DataFrame, scheduled: bool = True) -> DataFrame:
     """Upcoming fixtures with kickoff time and canonical names, one row per kept entry.
 
     Team ids resolve against the same feed's team list inside the row, so no join is needed.
-    Entries without a kickoff time or with an id missing from the team list are skipped.
+    Entries with an id missing from the team list are skipped, and those without a kickoff time
+    unless ``scheduled`` is off.
     """
     parsed = _parsed_fixture_feed(fixture_feed).filter(
         F.col("fixtures").isNotNull() & F.col("team_doc").isNotNull()
@@ -129,7 +143,9 @@ def ingest_fixture_feed(fixture_feed: DataFrame, aliases: DataFrame) -> DataFram
         F.explode("fixtures").alias("f"),
     )
     kickoff_text = F.trim("f.kickoff_time")
-    rows = entries.filter(kickoff_text.isNotNull() & (kickoff_text != "")).select(
+    if scheduled:
+        entries = entries.filter(kickoff_text.isNotNull() & (kickoff_text != ""))
+    rows = entries.select(
         "feed_id", "league_id",
         F.col("f.id").try_cast("long").alias("fixture_id"),
         F.col("f.event").try_cast("int").alias("round"),
@@ -142,3 +158,10 @@ def ingest_fixture_feed(fixture_feed: DataFrame, aliases: DataFrame) -> DataFram
     return apply_aliases(rows, aliases, "fixtures", ["home_team", "away_team"]).select(
         "feed_id", "league_id", "fixture_id", "round", "kickoff", "home_team", "away_team"
     )
+
+
+def feed_teams(fixture_feed: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Distinct canonical names in the team list of each feed."""
+    teams = _parsed_fixture_feed(fixture_feed).select("feed_id", "league_id", F.explode("team_doc.teams").alias("t")).select(
+        "feed_id", "league_id", F.trim("t.name").alias("team")).filter("team is not null")
+    return apply_aliases(teams, aliases, "fixtures", ["team"]).select("feed_id", "league_id", "team").distinct()
