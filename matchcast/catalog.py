@@ -488,7 +488,8 @@ def _current_with_xg(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_schema_and_dates(spark: SparkSession, folder: str) -> DataFrame:
     stored = tables.read(spark, folder, "match_results")
-    dated = stored.select("match_id", "league_id", "match_date", "loaded_at")
+    day = F.col("match_date") if "match_date" in stored.columns else F.lit(None).cast("date")
+    dated = stored.select("match_id", "league_id", day.alias("match_date"), "loaded_at")
     latest = dated.groupBy("match_id").agg(F.max_by(F.struct("league_id", "match_date"), "loaded_at").alias("m"))
     return quality.check_schema_and_dates(latest.select("match_id", "m.*"), stored.columns)
 

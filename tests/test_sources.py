@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from matchcast import catalog, tables
 from matchcast.sources import feeds, pages, results
 
 ALIASES = [("results", "Old Town FC", "Old Town"), ("xg", "old town", "Old Town"),
@@ -116,3 +117,19 @@ def test_upsert_is_idempotent(spark, tiny):
     assert counts.get("updated", 0) > 0
     assert once.count() == store.count() + counts.get("inserted", 0)
     assert once.filter(F.col("origin") == "inserted").filter(F.col("match_id").isNotNull()).count() == 0
+
+
+def test_nested_tables_and_open_tags(spark):
+    """Made-up pages: a table inside a layout table, and one whose rows and cells have no end tags."""
+    inner = '<table id="matchlogs_for"><thead><tr><th>A</th><th>B</th></tr></thead><tbody><tr><td>1</td><td>&amp; 2</td></tr></tbody></table>'
+    loose = '<table id="matchlogs_for"><thead><tr><th>A<th>B<tbody><tr><td>1<td>&amp; 2</table>'
+    htmls = [f"<table><tbody><tr><td>menu</td><td>{inner}</td></tr></tbody></table>", loose, loose.removesuffix("</table>")]
+    stored = spark.createDataFrame([(i, 200, h) for i, h in enumerate(htmls)], "page_id long, status int, html string")
+    cells = sorted(map(tuple, pages.extract_html_tables(stored).collect()))
+    assert cells == [c for i in range(3) for c in ((i, 0, 0, "A", "1"), (i, 0, 1, "B", "& 2"))]
+
+
+def test_missing_dates_are_reported(spark, tiny, tmp_path):
+    tables.read(spark, tiny, "match_results").drop("match_date").write.parquet(f"{tmp_path}/match_results.parquet")
+    got = catalog.check_schema_and_dates(spark, str(tmp_path)).filter("check = 'required_columns'").first()
+    assert (got.observed, got.violations, got.passed) == (15, 1, False)
