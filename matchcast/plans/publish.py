@@ -109,3 +109,11 @@ def publish_match_logs(spark: SparkSession, folder: str, out: str) -> DataFrame:
     logs = catalog.scrape_team_match_logs(spark, folder)
     sinks.write_table(logs, _path(out, "match_logs"))
     return pages.log_coverage(spark.read.parquet(_path(out, "match_logs")))
+
+
+def publish_clean_match_logs(spark: SparkSession, folder: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """Cleaned scraped logs, overwritten; returns the log rows whose two xG columns differ, and the
+    names that occur only as team or only as opponent."""
+    path = _path(out, "clean_match_logs")
+    sinks.write_table(catalog.clean_match_log(spark, folder), path)
+    return pages.xg_differences(catalog.scrape_team_match_logs(spark, folder)), pages.one_sided_names(spark.read.parquet(path))

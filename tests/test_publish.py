@@ -34,3 +34,15 @@ def test_ingest_counts(spark, tiny):
     stored = spark.read.parquet(f"{out}/results")
     assert sum(r["kept_lines"] for r in counts) == stored.count()
     assert "season" in stored.columns
+
+
+def test_clean_match_logs(spark, tiny):
+    out = tempfile.mkdtemp(prefix="publish-")
+    differing, one_sided = publish.publish_clean_match_logs(spark, tiny, out)
+    stored = spark.read.parquet(f"{out}/clean_match_logs")
+    assert stored.count() > 0 and "shot_xg" not in stored.columns
+    assert differing.filter("xg = shot_xg").count() == 0
+    names = {r.name for r in one_sided.collect()}
+    teams = {r[0] for r in stored.select("team").distinct().collect()}
+    opponents = {r[0] for r in stored.select("opponent").distinct().collect()}
+    assert names == (teams ^ opponents) - {None}
