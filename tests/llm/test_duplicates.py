@@ -3,6 +3,7 @@
 import hashlib
 
 import numpy as np
+import pandas as pd
 import xxhash
 from pyspark.sql import functions as F
 
@@ -87,8 +88,9 @@ def test_passages_exact_and_edited(spark):
     edited = [*shared[:40], "changed", *shared[41:]]
     texts = [(i, " ".join([prose(10 + i, 100), *part, prose(20 + i, 100)]))
              for i, part in enumerate([shared, edited, shared, prose(9, 80).split()])]
-    got = {r.doc_id: r for r in passages.repeated_passages(docs(spark, texts + ODD[:3])).collect()}
-    assert set(got) == {1, 2} and {r.match_id for r in got.values()} == {0}
+    rows = passages.repeated_passages(docs(spark, texts + ODD[:3])).collect()
+    assert sorted((r.doc_id, r.match_id) for r in rows) == [(1, 0), (2, 0), (2, 1)]
+    got = {r.doc_id: r for r in rows if r.match_id == 0}
     assert (got[2].start_word, got[2].end_word, got[2].similarity) == (100, 180, 1.0)
     assert got[1].similarity == 79 / 80
 
@@ -112,6 +114,33 @@ def test_passages_with_many_changes_are_found(spark):
     assert {(30 + i, i) for i in range(30)} <= got
 
 
+def test_passage_whose_halves_came_earlier_is_found(spark):
+    """Two documents share 60 words; two older ones hold overlapping halves of them."""
+    shared = prose(3, 60).split()
+    parts = [shared[:34], shared[26:], shared, shared]
+    texts = [(i, " ".join([prose(40 + i, 50), *part, prose(60 + i, 50)])) for i, part in enumerate(parts)]
+    got = passages.repeated_passages(docs(spark, texts)).collect()
+    assert [(r.doc_id, r.match_id, r.start_word, r.end_word) for r in got] == [(3, 2, 50, 110)]
+
+
+def test_holders_link_alike_in_one_step_or_many(spark, monkeypatch):
+    """A seed that all documents hold is combined block by block; every holder still gets a link."""
+    rng = np.random.default_rng(1)
+    held = {"seed": np.append(np.zeros(300), rng.integers(1, 200, 700)).astype(np.uint32),
+            "doc_id": np.append(np.arange(300), rng.integers(0, 300, 700)), "at": np.arange(1000, dtype=np.int32)}
+    blocks = spark.createDataFrame(pd.concat([passages.pack(
+        held["seed"][i::20] % 3, {name: v[i::20] for name, v in held.items()}) for i in range(20)]), passages.packed_schema(passages.HOLDER))
+    found = []
+    for limit in (passages.HELD_SEEDS, 10):
+        monkeypatch.setattr(passages, "HELD_SEEDS", limit)
+        rows = passages.seed_links(blocks, 4).toPandas()
+        found.append(pd.DataFrame(passages.unpack(rows, passages.LINK)))
+    least = pd.DataFrame(held).groupby("seed")["doc_id"].transform("min")
+    want = set(held["at"][(held["doc_id"] != least).to_numpy()].tolist())
+    assert set(found[0]["at"]) == want and (found[0]["first"] < found[0]["doc_id"]).all()
+    assert len(set(found[1]["at"]) | set(found[1]["first_at"])) >= len(want) and (found[1]["first"] < found[1]["doc_id"]).all()
+
+
 def test_empty_tables(spark):
     none = docs(spark, ODD).limit(0)
     for f in (exact_dedup.exact_duplicates, exact_dedup.drop_exact_duplicates, simhash.near_duplicates,
