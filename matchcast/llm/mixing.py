@@ -65,9 +65,9 @@ def share_budget(leaves: DataFrame, budget: float, weights: dict = WEIGHTS, max_
     return leaves.join(given.withColumnRenamed("share", "budget"), paths[-1])
 
 
-def _place(seed: int) -> Column:
+def _place(seed: int, passes: str = "passes") -> Column:
     """Seeded position of a document in the leaf's last, partial pass."""
-    return F.xxhash64(F.lit(seed), "passes", "doc_id")
+    return F.xxhash64(F.lit(seed), passes, "doc_id")
 
 
 def mixture_plan(docs: DataFrame, budget_share: float = 1.0, weights: dict = WEIGHTS,
@@ -102,11 +102,13 @@ def mixture_plan(docs: DataFrame, budget_share: float = 1.0, weights: dict = WEI
 def apply_mixture(docs: DataFrame, plan: DataFrame, seed: int = 1) -> DataFrame:
     """``docs`` plus its leaf, ``_tokens`` and ``_copies``, how often the mixture holds the document.
 
-    Rows that repeat an id share its place, so the mixture takes all of them or none.
+    The plan's own columns follow with an underscore before their names, so that those of ``docs``
+    stay as they are. Rows that repeat an id share its place, so the mixture takes all of them or none.
     """
-    last = F.coalesce(_place(seed) <= F.col("last_place"), F.lit(False))
+    plan = plan.withColumnsRenamed({c: f"_{c}" for c in plan.columns if not c.startswith("_")})
+    last = F.coalesce(_place(seed, "_passes") <= F.col("_last_place"), F.lit(False))
     return with_leaves(docs).join(plan, [f"_{level}" for level in LEVELS]).withColumn(
-        "_copies", (F.col("passes") + last.cast("long")).cast("int"))
+        "_copies", (F.col("_passes") + last.cast("long")).cast("int"))
 
 
 def mixture_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,4 +116,4 @@ def mixture_report(spark: SparkSession, folder: str) -> DataFrame:
     docs = tables.read(spark, folder, "documents", ["doc_id", "text", "lang", "source"])
     return apply_mixture(docs, mixture_plan(docs)).select(
         "doc_id", *[F.col(f"_{level}").alias(level) for level in LEVELS], F.col("_tokens").alias("tokens"),
-        F.col("budget").alias("leaf_budget"), F.col("_copies").alias("copies"))
+        F.col("_budget").alias("leaf_budget"), F.col("_copies").alias("copies"))

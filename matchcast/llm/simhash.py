@@ -18,7 +18,7 @@ from math import comb
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -171,6 +171,17 @@ def near_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, chunk: int =
         lambda part, block: link(block), "u long, v long")
 
 
+def linked_prints(docs: DataFrame, max_distance: int, *keys: Column) -> DataFrame:
+    """``keys`` and ``fp`` of every document, its ``component`` and the smallest doc_id in that."""
+    prints = cut_lineage(in_small_batches(docs).select("doc_id", *keys, fingerprint(whole().cast("binary")).alias("fp")))
+    distinct = cut_lineage(prints.groupBy("fp").agg(F.min("doc_id").alias("first")))
+    roots = connected_components(near_links(distinct, max_distance)).select(F.col("node").alias("fp"), "component")
+    members = distinct.join(roots, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
+    least = members.groupBy("component").agg(F.min("first").alias("component_id"))
+    labels = cut_lineage(members.join(least, "component").select("fp", "component", "component_id"))
+    return prints.join(labels, "fp")
+
+
 def near_duplicates(docs: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Every document with its fingerprint and the component of documents it is linked to.
 
@@ -179,20 +190,24 @@ def near_duplicates(docs: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFr
     and link like any other. Rows may repeat ids or texts; a component of null ids alone has a null
     component_id.
     """
-    prints = cut_lineage(in_small_batches(docs).select("doc_id", fingerprint(whole().cast("binary")).alias("fp")))
-    distinct = cut_lineage(prints.groupBy("fp").agg(F.min("doc_id").alias("first")))
-    roots = connected_components(near_links(distinct, max_distance)).select(F.col("node").alias("fp"), "component")
-    members = distinct.join(roots, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
-    least = members.groupBy("component").agg(F.min("first").alias("component_id"))
-    labels = cut_lineage(members.join(least, "component").select("fp", "component_id"))
-    return prints.join(labels, "fp").select(
+    return linked_prints(docs, max_distance).select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """The documents that stay, one of each component: that with the smallest id."""
-    dropped = near_duplicates(docs, max_distance).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(cut_lineage(dropped), "doc_id", "left_anti").select(docs.columns)
+    """The documents that stay, one of each component: that with the smallest id, null being the largest.
+
+    Rows that repeat an id with another text are judged apart. Rows that repeat both id and text are
+    one document and stay or go together.
+    """
+    key = F.xxhash64(whole())
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_text_key")
+    rows = linked_prints(docs, max_distance, key.alias("_text_key")).select("component", rank.alias("rank"))
+    stays = rows.groupBy("component").agg(F.min("rank").alias("least"))
+    dropped = cut_lineage(rows.join(stays, "component").where("rank != least").select(
+        F.col("rank.doc_id").alias("_dropped_id"), F.col("rank._text_key").alias("_dropped_key")).distinct())
+    same = F.col("doc_id").eqNullSafe(F.col("_dropped_id")) & (key == F.col("_dropped_key"))
+    return docs.join(dropped, same, "left_anti")
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:

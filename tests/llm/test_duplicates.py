@@ -83,6 +83,14 @@ def test_near_duplicates_of_odd_rows(spark):
     assert {r.doc_id for r in simhash.drop_near_duplicates(docs(spark, ODD)).collect()} >= {1, 4, 5, 6, 7, 9}
 
 
+def test_near_copies_go_row_by_row(spark):
+    """Id 4 holds a copy of document 1 and a text of its own; another copy has no id."""
+    rows = docs(spark, [(1, prose(1, 60)), (4, prose(1, 60)), (4, prose(2, 60)), (None, prose(1, 60)), (None, prose(3, 60))])
+    kept = simhash.drop_near_duplicates(rows)
+    assert kept.columns == rows.columns
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(1, prose(1, 60)), (4, prose(2, 60)), (None, prose(3, 60))}
+
+
 def test_passages_exact_and_edited(spark):
     shared = prose(3, 80).split()
     edited = [*shared[:40], "changed", *shared[41:]]
