@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, docs, sf_dir) and returns a DataFrame, which ``run`` stores as Parquet and
-reads again for the next stage. All stages but the last return the columns of ``documents``.
+reads again for the next stage. All stages but the last return the columns of ``documents``, with
+any others that the table has. Null ids and texts, repeated ids and empty tables are fine: stages
+judge rows by id and text together, and a text without letters goes in the first stage.
 """
 
 from __future__ import annotations
@@ -21,10 +23,16 @@ MIXTURE_SHARE = 0.9
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Label each document with its predicted language; texts without any language go."""
+    """Label each document with its predicted language; texts without any letter go.
+
+    Where no document has a language to learn from, the readable texts stay as they are.
+    """
     net = language_id.train(docs.where(fold() != 0))
-    found = language_id.identify(docs, net).where(F.col("lang_pred") != language_id.UNKNOWN)
-    return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    if net is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    own = {c: f"_own_{c}" for c in docs.columns if c != "text"}  # safe from the prediction's column names
+    found = language_id.identify(docs.withColumnsRenamed(own), net).where(F.col("lang_pred") != language_id.UNKNOWN)
+    return found.select(*[F.col("lang_pred" if c == "lang" else own.get(c, c)).alias(c) for c in docs.columns])
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
