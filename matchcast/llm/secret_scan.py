@@ -1,9 +1,9 @@
 """Secret scan that weighs how widely each candidate is copied.
 
 Fixed patterns find assignments, access keys and hexadecimal tokens. Wider patterns find further
-candidates; one of those counts as a secret only where it belongs to a single owner, because a key
-that many owners publish is a documentation example. Texts are scanned once, and only the scan's
-narrow result is shuffled.
+candidates; one of those counts as a secret only where a single owner has it in few different texts,
+because a key that many owners or texts publish is a documentation example. Texts are scanned once,
+and only the scan's narrow result is shuffled.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ WIDER = (
 )
 SPAN = "array<struct<start:int,rank:int,kind:string,stop:int,secret:binary>>"
 MAX_OWNERS = 1
+MAX_TEXTS = 20        # different texts of one owner, such as versions of a file, that may hold a live secret
+SPANS_AT_ONCE = 256
 
 
 def find_spans(text: Column, rank: int, kind: str, pattern: str, group: int, least: int) -> Column:
@@ -43,7 +45,7 @@ def find_spans(text: Column, rank: int, kind: str, pattern: str, group: int, lea
         F.regexp_extract_all(text, p, F.lit(group)).alias("secret"),
         F.split(text, pattern).alias("before"),
     )
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
+    none = F.array().cast(SPAN)
 
     def step(state: Column, m: Column) -> Column:
         begin = state["at"] + F.length(m["before"])
@@ -53,8 +55,17 @@ def find_spans(text: Column, rank: int, kind: str, pattern: str, group: int, lea
         spans = F.when(F.length(m["secret"]) >= least, F.concat(state["spans"], F.array(span)))
         return F.struct(end.alias("at"), F.coalesce(spans, state["spans"]).cast(SPAN).alias("spans"))
 
-    return F.when(text.rlike(pattern), F.aggregate(found, start, step)["spans"]).otherwise(
-        F.array().cast(SPAN))
+    def block(state: Column, matches: Column) -> Column:
+        done = F.aggregate(matches, F.struct(state["at"].alias("at"), none.alias("spans")), step)
+        return F.transform(F.array(done), lambda d: F.struct(
+            d["at"].alias("at"), F.concat(state["blocks"], F.array(d["spans"])).alias("blocks")))[0]
+
+    # Appending copies an array, so spans gather in short ones, which are joined at the end. The
+    # one-element arrays name a value, so that it is computed once.
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("blocks"))
+    blocks = F.transform(F.array(found), lambda all_: F.transform(
+        F.sequence(F.lit(1), F.size(all_), F.lit(SPANS_AT_ONCE)), lambda i: F.slice(all_, i, F.lit(SPANS_AT_ONCE))))[0]
+    return F.when(text.rlike(pattern), F.flatten(F.aggregate(blocks, start, block)["blocks"])).otherwise(none)
 
 
 def _all_spans(kinds, first: int) -> Column:
@@ -67,13 +78,15 @@ def _written(spans: Column) -> Column:
         ":", s["kind"], s["start"].cast("string"), s["stop"].cast("string"))), ",")
 
 
-def scan_secrets(docs: DataFrame, owner: str = "source", max_owners: int = MAX_OWNERS) -> DataFrame:
+def scan_secrets(docs: DataFrame, owner: str = "source", max_owners: int = MAX_OWNERS,
+                 max_texts: int = MAX_TEXTS) -> DataFrame:
     """Every document with its secrets.
 
     Returns doc_id, n_assign, n_access, n_hex, base_spans and spans (text), n_live (spans whose
-    secret has at most ``max_owners`` owners) and n_copied (the others). Base spans always stay;
-    wider candidates are added where they are live. Repositories are documents and owners are the
-    values of ``owner``; null counts as one owner. A null text is empty; rows that repeat an id or
+    secret has at most ``max_owners`` owners and ``max_texts`` texts) and n_copied (the others). Base
+    spans always stay; wider candidates are added where they are live. Repositories are different
+    texts and owners are the values of ``owner``; null counts as one owner. Copies of a whole text
+    count once, for the first of their owners. A null text is empty; rows that repeat an id or
     a text each get their own row.
     """
     scanned = cut_lineage(
@@ -84,11 +97,11 @@ def scan_secrets(docs: DataFrame, owner: str = "source", max_owners: int = MAX_O
     )
     held = scanned.select("doc_id", "owner", "text_key", F.explode(F.concat("base", "wider")).alias("span"))
     owners = (
-        held.select("span.secret", "owner", "doc_id").distinct()
-        .groupBy("secret", "owner").agg(F.count(F.lit(1)).alias("documents"))
-        .groupBy("secret").agg(F.count(F.lit(1)).alias("owners"), F.sum("documents").alias("documents"))
+        held.groupBy("span.secret", "text_key").agg(F.min("owner").alias("owner"))
+        .groupBy("secret", "owner").agg(F.count(F.lit(1)).alias("texts"))
+        .groupBy("secret").agg(F.count(F.lit(1)).alias("owners"), F.sum("texts").alias("texts"))
     )
-    live = F.col("owners") <= max_owners
+    live = (F.col("owners") <= max_owners) & (F.col("texts") <= max_texts)
     # Equal texts have equal secrets, so the verdicts are kept once per text.
     verdicts = (
         held.select("text_key", "span", F.col("span.secret").alias("secret")).distinct()
