@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from matchcast.operators import goals
 
 SEASONS = 10_000        # drawn for each competition; the error of a chance is at most 0.005
+SCORES = [(home, away) for home in range(goals.MAX_GOALS + 1) for away in range(goals.MAX_GOALS + 1)]  # as in goals.grid_cells
 PROJECTED = ("feed_id long, league_id long, team string, played long, points long, remaining long, "
              "expected_points double, p_first double, mean_position double")
 
@@ -48,6 +49,11 @@ def play_out(teams: pd.DataFrame, fixtures: pd.DataFrame) -> pd.DataFrame:
         remaining=remaining, expected_points=expected, p_first=first, mean_position=place)
 
 
+def play_feed(teams: pd.DataFrame, grids: pd.DataFrame) -> pd.DataFrame:
+    """``play_out`` for fixtures that bring only the weights of their grids; the scores are the same in all."""
+    return play_out(teams, grids.assign(cells=[SCORES] * len(grids)))
+
+
 def project_season(teams: DataFrame, fixtures: DataFrame, table: DataFrame, params: DataFrame) -> DataFrame:
     """Expected points, chance of finishing first and mean final place of every team of a feed.
 
@@ -56,12 +62,10 @@ def project_season(teams: DataFrame, fixtures: DataFrame, table: DataFrame, para
     """
     latest = table.groupBy("league_id").agg(F.max("season").alias("season"))
     now = table.join(latest, ["league_id", "season"]).select("league_id", "team", "played", "points", "gd", "gf")
-    grids = goals.pair_grids(fixtures, params).select(
-        *goals.PAIR_KEY, F.transform("raw_cells", lambda c: F.array(c["home_goals"], c["away_goals"])).alias("cells"),
-        F.transform("raw_cells", lambda c: c["raw"]).alias("p"))
-    played = fixtures.select(F.col("feed_id").alias("feed"), "fixture_id", *goals.PAIR_KEY).join(
-        grids, list(goals.PAIR_KEY)).select("feed", "fixture_id", "home_team", "away_team", "cells", "p")
+    grids = goals.pair_grids(fixtures, params).select(*goals.PAIR_KEY, F.transform("raw_cells", lambda c: c["raw"]).alias("p"))
+    played = goals.join_grids(fixtures.select(F.col("feed_id").alias("feed"), "fixture_id", *goals.PAIR_KEY), grids).select(
+        "feed", "fixture_id", "home_team", "away_team", "p")
     listed = teams.join(now, ["league_id", "team"], "left").na.fill(0, ["played", "points", "gd", "gf"]).join(
         played.select(F.col("feed").alias("feed_id")).distinct(), "feed_id", "left_semi")
     listed = listed.select("feed_id", F.col("league_id").alias("league"), "team", "played", "points", "gd", "gf")
-    return listed.groupBy("feed_id").cogroup(played.groupBy("feed")).applyInPandas(play_out, PROJECTED)
+    return listed.groupBy("feed_id").cogroup(played.groupBy("feed")).applyInPandas(play_feed, PROJECTED)
