@@ -5,7 +5,7 @@ import math
 import pandas as pd
 from pyspark.sql import functions as F
 
-from matchcast import tables
+from matchcast import catalog, tables
 from matchcast.operators import features
 from matchcast.sources import results
 
@@ -62,3 +62,12 @@ def test_opponent_copies_mirror(spark, tiny):
         for x, y in zip(pairs[f"opp_{c}"], pairs[f"{c}_o"]):
             assert _same(x, y)
     assert ((pairs["result"] + pairs["result_o"]) == 2).all()
+
+
+def test_leagues_of_any_size_give_the_same_rows(spark, tiny):
+    """Whether a league stays in one task or its teams are shuffled must not show in the features."""
+    cur, xg = results.current_matches(tables.deliveries(spark, tiny)), catalog.ingest_xg_feed(spark, tiny)
+    got = [features.build_features(cur, xg, whole_league=n).toPandas().set_index(["match_id", "team"]).sort_index() for n in (0, 300, 10 ** 9)]
+    assert got[0]["xg_avg5"].notna().any()
+    pd.testing.assert_frame_equal(got[0], got[2])
+    pd.testing.assert_frame_equal(got[1], got[2])
