@@ -1,12 +1,15 @@
 """Feature-table laws: no leakage, independence from row order and other leagues, mirroring."""
 
 import math
+from functools import reduce
+from operator import add
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
 from matchcast import catalog, tables
-from matchcast.operators import features
+from matchcast.operators import features, profile
 from matchcast.sources import results
 
 FORM = [c for c in features.FEATURE_COLUMNS if c not in
@@ -71,3 +74,16 @@ def test_leagues_of_any_size_give_the_same_rows(spark, tiny):
     assert got[0]["xg_avg5"].notna().any()
     pd.testing.assert_frame_equal(got[0], got[2])
     pd.testing.assert_frame_equal(got[1], got[2])
+
+
+def test_correlations_match_plain_ones(spark):
+    """Made-up columns with gaps, far from zero, and one constant; sums of several parts are merged."""
+    rng = np.random.default_rng(3)
+    x = pd.DataFrame(rng.normal(size=(600, 3)), columns=["a", "b", "c"]).assign(d=7.1)
+    x["b"] = 1e6 + x["a"] + x["b"]
+    x.loc[::7, "a"] = np.nan
+    got = reduce(add, [profile.Comoments.of(part.to_numpy()) for part in (x[:100], x[100:], x[:0].reindex([0]))]).correlation()
+    assert np.allclose(got[:3, :3], x[["a", "b", "c"]].corr(), atol=1e-9)
+    rows = spark.createDataFrame(x.astype(object).where(x.notna(), None), "a double, b double, c double, d double")
+    out = {(r.feature_a, r.feature_b): r.abs_corr for r in profile.feature_correlation(rows, ["a", "b", "c", "d"]).collect()}
+    assert len(out) == 6 and out["a", "d"] is None and abs(out["a", "b"] - x["a"].corr(x["b"])) < 1e-9
