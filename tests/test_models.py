@@ -90,6 +90,22 @@ def test_newton_steps_match_mllib(spark, split):
     assert a.join(b, ["match_id", "team"]).agg(F.max(F.abs(F.col("p_win") - F.col("q")))).first()[0] < 1e-3
 
 
+@pytest.mark.parametrize("block_rows", [100, 1000])
+def test_forest_keeps_its_size_on_many_blocks(spark, monkeypatch, block_rows):
+    """A forest has the trees asked for, and learns from all rows, however many blocks they fill."""
+    monkeypatch.setattr(many_fits, "BLOCK_ROWS", block_rows)
+    rows = spark.range(4000).select(F.col("id").alias("position"), (F.col("id") % 3).alias("result"), (F.col("id") % 3).alias("x"))
+    data = many_fits.blocks(rows, ["x"], np.array([np.linspace(0.05, 1.95, many_fits.BINS - 1)]))
+    assert sum(len(b[0]) for _, b in many_fits.dealt_blocks(data, 20).collect()) == 4000
+    params = {"trees": 20, "max_depth": 3, "min_split": 2, "class_weight": "none"}
+    fit = many_fits.Fit("forest", tuple(params.items()), 3000, 4000, inputs=(0,))
+    trees = many_fits.fit_all(data, [fit])[fit]
+    assert len(trees.roots) == 20
+    assert (trees.value[trees.leaves(np.array([[0], [15], [31]], np.uint8), 3)].mean(1).argmax(1) == [0, 1, 2]).all()
+    curves = many_fits.calibration_curves(data, {fit: trees})[fit]
+    assert all(np.interp([0, 1], x, y).tolist() == [0, 1] and len(x) == 2 for x, y in curves)
+
+
 def test_folds_follow_positions(spark, split):
     train, _ = split
     folded = selection.time_series_folds(train).toPandas().sort_values("position")
