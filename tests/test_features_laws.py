@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from matchcast import catalog, tables
+from matchcast import catalog, session, tables
 from matchcast.operators import features, profile
 from matchcast.sources import results
 
@@ -87,3 +87,10 @@ def test_correlations_match_plain_ones(spark):
     rows = spark.createDataFrame(x.astype(object).where(x.notna(), None), "a double, b double, c double, d double")
     out = {(r.feature_a, r.feature_b): r.abs_corr for r in profile.feature_correlation(rows, ["a", "b", "c", "d"]).collect()}
     assert len(out) == 6 and out["a", "d"] is None and abs(out["a", "b"] - x["a"].corr(x["b"])) < 1e-9
+
+
+def test_weighted_form_deals_rows_by_their_number(spark, tiny, monkeypatch):
+    """More matches go to more tasks, whatever their compressed size."""
+    assert session.tasks_for(spark, 50_000_000) == 1000
+    monkeypatch.setattr(session, "tasks_for", lambda *_: 13)
+    assert catalog.ewm_form(spark, tiny).rdd.getNumPartitions() == 13
