@@ -94,3 +94,8 @@ def test_weighted_form_deals_rows_by_their_number(spark, tiny, monkeypatch):
     assert session.tasks_for(spark, 50_000_000) == 1000
     monkeypatch.setattr(session, "tasks_for", lambda *_: 13)
     assert catalog.ewm_form(spark, tiny).rdd.getNumPartitions() == 13
+
+
+def test_features_deal_rows_by_their_number(spark, tiny, monkeypatch):
+    monkeypatch.setattr(features, "tasks_for", lambda *_: 13)
+    assert catalog.build_features(spark, tiny).rdd.getNumPartitions() == 13
