@@ -99,3 +99,8 @@ def test_weighted_form_deals_rows_by_their_number(spark, tiny, monkeypatch):
 def test_features_deal_rows_by_their_number(spark, tiny, monkeypatch):
     monkeypatch.setattr(features, "tasks_for", lambda *_: 13)
     assert catalog.build_features(spark, tiny).rdd.getNumPartitions() == 13
+
+
+def test_season_rows_compute_the_features_once(spark, tiny):
+    rows = catalog.season_rows(spark, tiny)
+    assert "Window" not in rows._jdf.queryExecution().toString() and rows.count() > 0
