@@ -106,6 +106,19 @@ def test_forest_keeps_its_size_on_many_blocks(spark, monkeypatch, block_rows):
     assert all(np.interp([0, 1], x, y).tolist() == [0, 1] and len(x) == 2 for x, y in curves)
 
 
+def test_one_fit_sums_gradients_like_many():
+    rng = np.random.default_rng(1)
+    fit = many_fits.Fit("boosting", (("subsample", 0.8),), 450, 500, inputs=(0, 1, 2))
+    block = many_fits.Block(np.arange(500), rng.integers(0, 3, 500), np.empty((500, 0)), rng.integers(0, many_fits.BINS, (500, 3)).astype(np.uint8),
+                            [rng.normal(size=(450, 3)).astype(np.float32)])
+    tree = many_fits.empty_round(3)
+    tree["cut"][:] = 15
+    for level in range(3):
+        alone = many_fits.gradient_sums(block, [fit], [0], {fit: tree}, level, 4)
+        both = many_fits.gradient_sums(block, [fit, fit], [0, 0], {fit: tree}, level, 4)
+        assert np.abs(alone).sum() > 0 and np.allclose(alone[0], both[1], atol=1e-4)
+
+
 def test_folds_follow_positions(spark, split):
     train, _ = split
     folded = selection.time_series_folds(train).toPandas().sort_values("position")
