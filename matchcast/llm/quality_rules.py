@@ -1,10 +1,11 @@
 """Rule-based quality filter with a hashed n-gram likelihood ratio.
 
 Each document gets word, symbol, line and repetition counts, and the mean log-likelihood ratio of
-its n-grams between a trusted corpus and the raw corpus. The n-grams are the last three characters
-of each word, with case and punctuation: words form an open vocabulary, endings a closed one, and
-broken markup, shouting and table debris show there. Both multinomials count every document and
-live in a fixed number of hash buckets, so the model's size is a parameter.
+its n-grams between a trusted corpus and the raw corpus. The n-grams are all words, all pairs of
+neighbouring words and the last three characters of each word, with case and punctuation. Words and
+pairs tell the vocabulary and its order; endings are a closed set, where broken markup, shouting and
+table debris show even in words that never occurred before. Both multinomials count every document
+and live in a fixed number of hash buckets, a third for each kind, so the model's size is a parameter.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from matchcast import tables
 from matchcast.llm.text import whole, words
 from matchcast.session import cut_lineage
 
-BUCKETS = 16384
+BUCKETS = 3 * 16384
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 # Mean log ratio per n-gram below which a document reads unlike the trusted corpus.
@@ -26,9 +27,20 @@ MIN_RATIO = -0.5
 SYMBOLS = r"[#*$%&|<>]"
 
 
-def _bucket(word: Column, buckets: int) -> Column:
-    """Hash bucket of a word's last three characters."""
-    return F.pmod(F.xxhash64(F.substring(word, -3, 3)), F.lit(buckets)).cast("int")
+def _hashes(words: str) -> Column:
+    """A hash of each word, in order."""
+    return F.transform(words, lambda w: F.xxhash64(w))
+
+
+def _buckets(words: str, hashes: str, buckets: int) -> Column:
+    """Hash buckets of every word, every pair of neighbouring words and every word's ending."""
+    third = buckets // 3
+    bucket = lambda h, kind: (F.pmod(h, F.lit(third)) + kind * third).cast("int")
+    first = F.slice(hashes, F.lit(1), F.greatest(F.size(hashes) - 1, F.lit(0)))
+    return F.concat(
+        F.transform(hashes, lambda h: bucket(h, 0)),
+        F.transform(first, lambda h, i: bucket(F.xxhash64(h, F.get(hashes, i + 1)), 1)),
+        F.transform(words, lambda w: bucket(F.xxhash64(F.substring(w, -3, 3)), 2)))
 
 
 def ratio_weights(docs: DataFrame, buckets: int = BUCKETS) -> list[float]:
@@ -38,8 +50,9 @@ def ratio_weights(docs: DataFrame, buckets: int = BUCKETS) -> list[float]:
     counts reach the driver. All weights are 0 where no trusted document has words.
     """
     counts = (
-        docs.select("trusted", F.explode(words(whole())).alias("word"))
-        .groupBy(_bucket(F.col("word"), buckets).alias("bucket"))
+        docs.select("trusted", words(whole()).alias("words")).withColumn("hashes", _hashes("words"))
+        .select("trusted", F.explode(_buckets("words", "hashes", buckets)).alias("bucket"))
+        .groupBy("bucket")
         .agg(F.count(F.lit(1)).alias("every"), F.count_if("trusted").alias("good"))
         .collect()
     )
@@ -70,7 +83,7 @@ def _covered(starts: str) -> Column:
 
 
 def text_measures(docs: DataFrame) -> DataFrame:
-    """doc_id and ``words`` with the counts of each text.
+    """doc_id, ``words`` and their ``hashes`` with the counts of each text.
 
     n_words, word_chars (characters in words), n_symbols, n_dup_lines (lines with a word that equal
     an earlier line) and n_repeat_words. A null text has no words.
@@ -82,7 +95,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
         "doc_id", words(F.col("text")).alias("words"), lines.alias("lines"),
         (F.length("text") - F.length(F.regexp_replace("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
     )
-    rows = rows.select("*", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
+    rows = rows.select("*", _hashes("words").alias("hashes"))
     rows = rows.withColumn("mask", F.expr("shiftleft(1L, length(bin(size(words)))) - 1"))
     place = lambda h, i: F.xxhash64(h, F.get("hashes", i + 1), F.get("hashes", i + 2)).bitwiseAND(
         -1 - F.col("mask")).bitwiseOR(i.cast("long"))
@@ -90,7 +103,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
         F.transform("hashes", place), F.lit(1), F.greatest(F.size("hashes") - 2, F.lit(0)))))
     rows = rows.withColumn("repeated", _repeated_words())
     return rows.select(
-        "doc_id", "words", count("words").alias("n_words"),
+        "doc_id", "words", "hashes", count("words").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"), "n_symbols",
         (count("lines") - count(F.array_distinct("lines"))).alias("n_dup_lines"),
         _covered("repeated").alias("n_repeat_words"),
@@ -106,13 +119,13 @@ def apply_rules(docs: DataFrame, weights: list[float], min_ratio: float = MIN_RA
     """
     rows = text_measures(docs)
     table = F.split(F.lit(",".join(f"{w:.6f}" for w in weights)), ",").cast("array<double>")
-    total = F.aggregate("words", F.lit(0.0), lambda s, w: s + F.get(table, _bucket(w, len(weights))))
+    total = F.aggregate(_buckets("words", "hashes", len(weights)), F.lit(0.0), lambda s, b: s + F.get(table, b))
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     return rows.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"),
-        F.when(F.col("n_words") > 0, total / F.col("n_words")).otherwise(0.0).alias("log_ratio"),
+        F.when(F.col("n_words") > 0, total / (3 * F.col("n_words") - 1)).otherwise(0.0).alias("log_ratio"),
     ).withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= min_ratio))
 
 
