@@ -101,6 +101,12 @@ def test_features_deal_rows_by_their_number(spark, tiny, monkeypatch):
     assert catalog.build_features(spark, tiny).rdd.getNumPartitions() == 13
 
 
+def test_features_leave_rated_leagues_in_their_tasks(spark, tiny):
+    """The form windows and opponent copies follow the stored ratings without another shuffle."""
+    plan = catalog.build_features(spark, tiny)._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and "Exchange" not in plan
+
+
 def test_season_rows_compute_the_features_once(spark, tiny):
     rows = catalog.season_rows(spark, tiny)
     assert "Window" not in rows._jdf.queryExecution().toString() and rows.count() > 0
