@@ -31,6 +31,11 @@ def test_logistic_beats_uniform(spark, split):
     assert models.forecast_metrics(scored)["log_loss"] < math.log(3)
 
 
+def test_training_stores_only_what_models_read(split):
+    read = {*training.KEYS, *features.MODEL_INPUTS, "split"}
+    assert all(set(part.columns) == read for part in split)
+
+
 def both(split):
     return split[0].unionByName(split[1])
 
